@@ -18,11 +18,12 @@ Scale notes. Distinct edges are hash-partitioned by ``src`` and persisted
 once, so each level moves only the frontier to meet them: a small frontier is
 broadcast into the edge scan, a large one is shuffled onto the edges'
 partitioning. Every frontier is
-persisted and counted in one job; every few levels the settled pairs are
-compacted into one table in the shared checkpoint folder, hash-partitioned on
-the pair, which cuts lineage and survives executor loss (a lost cached level
-is recomputed from the last checkpoint). A search takes as many levels as the
-largest distance, never a fixed round cap.
+checkpointed to the shared checkpoint folder as soon as it is settled: each
+level's plan then reads earlier levels as plain leaves (no nested plans, no
+growing lineage), and an executor lost mid-search loses nothing already
+settled. Every few levels the settled frontiers are compacted into one
+checkpoint. A search takes as many levels as the largest distance, never a
+fixed round cap.
 """
 
 from __future__ import annotations
@@ -39,8 +40,8 @@ from followgraph.session import checkpoint_root, shuffle_partitions
 
 log = logging.getLogger(__name__)
 
-# Levels between checkpoints of the settled pairs; caches carry the levels between.
-CHECKPOINT_EVERY = 4
+# Settled frontiers kept as separate checkpoints before they are compacted into one.
+COMPACT_AT = 8
 
 
 def prepare_edges(edges: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -98,13 +99,9 @@ def leveled_search(edges: DataFrame, starts: DataFrame, keys: list[str] | None =
     if ceiling is not None:
         ceiling = ceiling.select(*keys, "node", F.col("distance").alias("ceiling"))
 
-    spark = starts.sparkSession
-    n_parts = shuffle_partitions(spark)
     out_edges = edges.select(F.col("src").alias("node"), F.col("dst").alias("next"))
-    visited: DataFrame | None = None     # settled pairs, compacted at checkpoints
-    pending: list[DataFrame] = []        # frontiers settled since the last checkpoint
+    settled: list[DataFrame] = []    # checkpointed frontiers: plan leaves, never nested plans
     frontier: DataFrame | None = None
-    depth = 0
     while max_hops is None or level <= max_hops:
         parts = []
         if frontier is not None:
@@ -113,50 +110,37 @@ def leveled_search(edges: DataFrame, starts: DataFrame, keys: list[str] | None =
         if level <= last_start:
             parts.append(starts.where(F.col("distance") == level).select(*keys, "node"))
         candidates = reduce(DataFrame.union, parts).distinct()
-        seen = [df.select(*pair) for df in ([visited] if visited is not None else []) + pending]
-        if seen:
-            candidates = candidates.join(reduce(DataFrame.union, seen), pair, "left_anti")
+        if settled:
+            seen = reduce(DataFrame.union, [df.select(*pair) for df in settled])
+            candidates = candidates.join(seen, pair, "left_anti")
         if ceiling is not None:
             candidates = (candidates.join(ceiling, pair, "left")
                           .where(F.col("ceiling").isNull() | (F.col("ceiling") > level))
                           .drop("ceiling"))
         new = candidates.select(*keys, "node", F.lit(level).cast("bigint").alias("distance"))
         started = time.monotonic()
-        # One job per level: materialize the frontier in executor storage and count it.
-        new = new.persist(StorageLevel.MEMORY_AND_DISK)
+        # Write the frontier to the shared checkpoint folder: it becomes a plan
+        # leaf, so the next level's plan does not embed this one, and a lost
+        # executor costs nothing that has to be recomputed.
+        new = new.checkpoint(eager=True)
         size = new.count()
         log.info("level %d settled %d pairs in %.2fs", level, size, time.monotonic() - started)
         if size == 0:
-            new.unpersist()
             if not multi_level or level >= last_start:
                 break
             # Nothing at this level: jump to the next level that has start rows.
             nxt = starts.where(F.col("distance") > level).agg(F.min("distance")).first()[0]
             frontier, level = None, int(nxt)
             continue
-        pending.append(new)
+        settled.append(new)
         frontier = new.select(*keys, "node")
         level += 1
-        depth += 1
-        if depth % CHECKPOINT_EVERY == 0:
-            # Cut lineage: write everything settled so far to the shared checkpoint
-            # folder as one table hash-partitioned on the pair, then drop the caches.
-            merged = reduce(DataFrame.union, ([visited] if visited is not None else []) + pending)
-            merged = merged.repartition(n_parts, *pair).checkpoint(eager=True)
-            frontier = merged.where(F.col("distance") == level - 1).select(*keys, "node")
-            for df in pending:
-                df.unpersist()
-            visited, pending = merged, []
-    parts = ([visited] if visited is not None else []) + pending
-    if not parts:
+        if len(settled) >= COMPACT_AT:
+            # Fewer, larger leaves for the anti-join of later levels.
+            settled = [reduce(DataFrame.union, settled).checkpoint(eager=True)]
+    if not settled:
         return _empty(starts, keys)
-    result = reduce(DataFrame.union, parts)
-    if pending:
-        # Persist the tail in the shared folder too, so the result outlives the caches.
-        result = result.checkpoint(eager=True)
-        for df in pending:
-            df.unpersist()
-    return result
+    return reduce(DataFrame.union, settled)
 
 
 def _empty(starts: DataFrame, keys: list[str]) -> DataFrame:
