@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from followgraph.operators import clustering as km
+from followgraph.plans import sql_parts
 from followgraph.plans.popularity import follower_counts
 from followgraph.sources.lines import parse_count_lines, seeds_of_file
 from followgraph.sources.tables import read_lines
@@ -107,3 +108,116 @@ def kmeans_k_sweep(spark: SparkSession, tables_dir: str, ks: range = range(2, 9)
     runs = km.run_kmeans(km.value_histogram(counts, "followers"), seeds)
     rows = [(k, r.iterations, len(r.rounds[-1]), Decimal(r.totals[-1])) for k, r in sorted(runs.items())]
     return spark.createDataFrame(rows, "k bigint, rounds bigint, clusters bigint, sse decimal(38,0)")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names). K-means
+# is unrolled into MAX_ITER rounds of CTEs; the stopping rule picks the last one.
+
+def _kmeans_ctes(points: str, seeds: str, tag: str = "") -> str:
+    """CTEs ``a{r}`` (assignments), ``u{r}`` (updates), ``h{r}`` (round rows) and ``stop``.
+
+    ``points`` yields ``(pid, user_id, x)``; ``seeds`` yields ``(centroid, pos)``,
+    where ``pos`` orders ties (file line in round 1, the value afterwards).
+    """
+    parts = [f"pts{tag} AS ({points})", f"c{tag}0 AS ({seeds})"]
+    for r in range(1, km.MAX_ITER + 1):
+        p = r - 1
+        parts.append(f"""a{tag}{r} AS (
+  SELECT pid, user_id, x, centroid AS prev FROM pts{tag}, c{tag}{p}
+  QUALIFY row_number() OVER (PARTITION BY pid
+    ORDER BY abs(x::HUGEINT - centroid::HUGEINT), pos) = 1)""")
+        parts.append(f"""u{tag}{r} AS (
+  SELECT prev, (sum(x::HUGEINT) // count(*))::BIGINT AS centroid, count(*) AS members
+  FROM a{tag}{r} GROUP BY prev)""")
+        parts.append(f"c{tag}{r} AS (SELECT DISTINCT centroid, centroid AS pos FROM u{tag}{r})")
+        parts.append(f"""h{tag}{r} AS (
+  SELECT {r}::BIGINT AS iteration, u.centroid, count(*) AS members,
+         sum((a.x::HUGEINT - u.centroid::HUGEINT) * (a.x::HUGEINT - u.centroid::HUGEINT))
+           ::DECIMAL(38,0) AS sse
+  FROM a{tag}{r} a JOIN u{tag}{r} u USING (prev) GROUP BY u.centroid)""")
+    rounds = " UNION ALL ".join(f"SELECT * FROM h{tag}{r}" for r in range(1, km.MAX_ITER + 1))
+    labels = " UNION ALL ".join(
+        f"SELECT {r} AS iteration, a.user_id, a.x, u.centroid FROM a{tag}{r} a JOIN u{tag}{r} u USING (prev)"
+        for r in range(1, km.MAX_ITER + 1))
+    parts.append(f"h{tag} AS ({rounds})")
+    parts.append(f"labels{tag} AS ({labels})")
+    parts.append(f"""stop{tag} AS (
+  SELECT coalesce(min(iteration), {km.MAX_ITER}) AS last FROM (
+    SELECT iteration, total = lag(total) OVER (ORDER BY iteration) AS same
+    FROM (SELECT iteration, sum(sse) AS total FROM h{tag} GROUP BY iteration)) WHERE same)""")
+    return ",\n".join(parts)
+
+
+_FOLLOW_POINTS = """SELECT followed_id AS pid, followed_id AS user_id, count(*) AS x
+  FROM follows GROUP BY followed_id"""
+
+
+def _spread_seeds(k: int) -> str:
+    return f"""SELECT DISTINCT greatest(1, i * ((SELECT max(x) FROM (
+    SELECT count(*) AS x FROM follows GROUP BY followed_id)) // {k}))::BIGINT AS centroid,
+    greatest(1, i * ((SELECT max(x) FROM (
+    SELECT count(*) AS x FROM follows GROUP BY followed_id)) // {k}))::BIGINT AS pos
+  FROM range({k}) t(i)"""
+
+
+_POPULARITY = _kmeans_ctes(_FOLLOW_POINTS, _spread_seeds(POPULARITY_K))
+
+SEED_CENTROIDS_SQL = f"""
+WITH s AS ({_spread_seeds(POPULARITY_K)}) SELECT centroid FROM s
+"""
+
+POPULARITY_CLUSTERING_SQL = f"""
+WITH {_POPULARITY}
+SELECT iteration, centroid, members, sse FROM h WHERE iteration <= (SELECT last FROM stop)
+"""
+
+USER_CLUSTER_LABELS_SQL = f"""
+WITH {_POPULARITY}
+SELECT user_id, x AS followers, centroid FROM labels WHERE iteration = (SELECT last FROM stop)
+"""
+
+CLUSTER_SUMMARY_SQL = f"""
+WITH {_POPULARITY}
+SELECT centroid, count(*) AS members, min(x) AS min_followers, max(x) AS max_followers,
+       sum(x)::BIGINT AS total_followers
+FROM labels WHERE iteration = (SELECT last FROM stop) GROUP BY centroid
+"""
+
+KMEANS_K_SWEEP_SQL = "WITH " + ",\n".join(
+    _kmeans_ctes(_FOLLOW_POINTS, _spread_seeds(k), f"k{k}_") for k in range(2, 9)) + "\n" + \
+    " UNION ALL ".join(
+        f"""SELECT {k}::BIGINT AS k, (SELECT last FROM stopk{k}_)::BIGINT AS rounds,
+       count(*) AS clusters, sum(sse)::DECIMAL(38,0) AS sse
+FROM hk{k}_ WHERE iteration = (SELECT last FROM stopk{k}_)""" for k in range(2, 9))
+
+_SAVED_POINTS = f"""SELECT row_number() OVER () AS pid, user_id, followers AS x
+  FROM count_lines_parsed WHERE problem IS NULL"""
+
+
+def _file_seeds(name: str) -> str:
+    return f"""SELECT {sql_parts.trimmed_integer('line')} AS centroid, line_no AS pos
+  FROM centroid_files WHERE file_name = '{name}'"""
+
+
+def kmeans_from_seed_file_sql(points: str, seed_file: str) -> str:
+    """K-means CTEs over ``points`` started from the seeds of one seed file."""
+    return _kmeans_ctes(points, _file_seeds(seed_file))
+
+
+ASSIGN_CLUSTERS_SQL = f"""
+WITH {sql_parts.COUNT_LINES},
+{_kmeans_ctes(_SAVED_POINTS, _file_seeds(SEED_FILE))}
+SELECT user_id, x AS followers, prev AS centroid FROM a1
+"""
+
+CENTROID_UPDATE_ROUND_SQL = f"""
+WITH {sql_parts.COUNT_LINES},
+{_kmeans_ctes(_SAVED_POINTS, _file_seeds(SEED_FILE))}
+SELECT prev AS old_centroid, centroid, members FROM u1
+"""
+
+CLUSTER_SSE_ROUND_SQL = f"""
+WITH {sql_parts.COUNT_LINES},
+{_kmeans_ctes(_SAVED_POINTS, _file_seeds(SEED_FILE))}
+SELECT centroid, sse FROM h1
+"""

@@ -26,6 +26,8 @@ from followgraph.sources.tables import read_lines
 from followgraph.sources.writers import (
     path_exists, write_pairs, write_quarantine, write_state,
 )
+from followgraph.plans import sql_parts
+from followgraph.plans.clustering import kmeans_from_seed_file_sql as km_sql
 from followgraph.session import new_work_dir
 
 SOURCE = 1
@@ -153,7 +155,7 @@ def resume_traversal(state_lines: DataFrame, out_dir: str, source: int = SOURCE)
              .join(reached.select("node", F.col("distance").alias("settled")), "node", "left")
              .select("node", F.col("settled").alias("distance"),
                      F.coalesce("active", F.lit(False)).alias("active"),
-                     F.coalesce("neighbors", st.EMPTY_LIST).alias("neighbors")))
+                     F.coalesce("neighbors", st.empty_list()).alias("neighbors")))
     write_state(final, f"{out_dir}/state")
     return read_state(spark, f"{out_dir}/state")
 
@@ -281,3 +283,67 @@ def edge_files_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw edge files loaded once each into a typed edge table."""
     return load_edge_files(read_lines(spark, tables_dir, "edge_lines"),
                            new_work_dir(spark, "edge-table"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+FOLLOWER_COUNT_JOB_SQL = f"""
+WITH {sql_parts.EDGE_LINES}
+SELECT followed AS user_id, count(*) AS followers FROM edge_lines_parsed
+WHERE problem IS NULL GROUP BY followed
+"""
+
+MAX_FOLLOWERS_JOB_SQL = f"""
+WITH {sql_parts.COUNT_LINES}
+SELECT greatest(max(followers), 0) AS max_followers FROM count_lines_parsed
+WHERE problem IS NULL HAVING count(*) > 0
+"""
+
+FOLLOWER_HISTOGRAM_JOB_SQL = f"""
+WITH {sql_parts.COUNT_LINES}
+SELECT followers, count(*) AS users FROM count_lines_parsed WHERE problem IS NULL GROUP BY followers
+"""
+
+ADJACENCY_BUILD_JOB_SQL = f"""
+WITH {sql_parts.EDGE_LINES}
+SELECT follower AS node, NULL::BIGINT AS distance, false AS active,
+       list_sort(list(followed)) AS neighbors
+FROM edge_lines_parsed WHERE problem IS NULL GROUP BY follower
+"""
+
+STATE_NORMALIZE_JOB_SQL = f"""
+WITH {sql_parts.STATE_LINES}
+SELECT node, distance, active, neighbors FROM state_lines_parsed WHERE problem IS NULL
+"""
+
+SHORTEST_PATH_RESUME_JOB_SQL = f"""
+WITH RECURSIVE {sql_parts.SAVED_STATE},
+edges AS (SELECT src, dst FROM listed),
+nodes AS (SELECT node FROM saved UNION SELECT dst FROM listed),
+starts AS (SELECT node, distance FROM saved WHERE distance IS NOT NULL
+           UNION ALL SELECT node, 0 FROM nodes WHERE node = 1),
+walk(node, d, hops) AS (
+  SELECT node, distance, 0 FROM starts
+  UNION
+  SELECT e.dst, w.d + 1, w.hops + 1 FROM walk w JOIN edges e ON e.src = w.node
+  WHERE w.hops < {sql_parts.WALK_BOUND}),
+best AS (SELECT node, min(d) AS distance FROM walk GROUP BY node)
+SELECT n.node, b.distance, coalesce(s.active, false) AS active,
+       coalesce(s.neighbors, []::BIGINT[]) AS neighbors
+FROM nodes n LEFT JOIN best b USING (node) LEFT JOIN saved s USING (node)
+"""
+
+_RESUME_POINTS = f"""SELECT row_number() OVER () AS pid, user_id, followers AS x
+  FROM count_lines_parsed WHERE problem IS NULL"""
+
+KMEANS_RESUME_JOB_SQL = f"""
+WITH {sql_parts.COUNT_LINES},
+{km_sql(_RESUME_POINTS, SEED_FILE)}
+SELECT iteration, centroid, members, sse FROM h WHERE iteration <= (SELECT last FROM stop)
+"""
+
+EDGE_FILES_LOAD_JOB_SQL = f"""
+WITH {sql_parts.EDGE_LINES}
+SELECT file_name, line_no, follower AS follower_id, followed AS followed_id
+FROM edge_lines_parsed WHERE problem IS NULL
+"""

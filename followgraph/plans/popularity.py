@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from followgraph.operators import degrees, sketches
+from followgraph.plans import sql_parts
 from followgraph.sources.lines import parse_count_lines
 from followgraph.sources.tables import (
     follow_rows, orders_edges, read_follows, read_lines, read_table,
@@ -63,8 +64,80 @@ def approx_distinct_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.approx_distinct_ids(read_follows(spark, tables_dir))
 
 
-def heavy_hitter_accounts(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
-    """Accounts followed in at least ``share`` of all follows rows."""
+def heavy_hitter_accounts(spark: SparkSession, tables_dir: str, percent: int = 1) -> DataFrame:
+    """Accounts followed in at least ``percent``% of all follows rows."""
     follows = read_follows(spark, tables_dir)
     total = follows.agg(F.count(F.lit(1)).alias("n"))
-    return sketches.heavy_hitters(degrees.follower_counts(follow_rows(follows)), total, share)
+    return sketches.heavy_hitters(degrees.follower_counts(follow_rows(follows)), total, percent)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+FOLLOWER_COUNTS_SQL = """
+SELECT followed_id AS user_id, count(*) AS followers FROM follows GROUP BY followed_id
+"""
+
+DEGREE_PLOT_SQL = """
+SELECT followers, count(*) AS users
+FROM (SELECT followed_id, count(*) AS followers FROM follows GROUP BY followed_id)
+GROUP BY followers
+"""
+
+ORDERS_GRAPH_DEGREE_PLOT_SQL = """
+WITH edges AS (
+  SELECT o_custkey AS src, o_orderkey // (1 + o_orderkey % 7 + o_custkey % 97) AS dst
+  FROM orders
+  WHERE o_orderkey IS NOT NULL AND o_custkey IS NOT NULL
+    AND 1 + o_orderkey % 7 + o_custkey % 97 <> 0)
+SELECT followers, count(*) AS users
+FROM (SELECT dst, count(*) AS followers FROM edges GROUP BY dst)
+GROUP BY followers
+"""
+
+NODE_DEGREES_SQL = """
+WITH ids AS (SELECT follower_id AS node FROM follows UNION SELECT followed_id FROM follows),
+inc AS (SELECT followed_id AS node, count(*) AS followers,
+               count(DISTINCT follower_id) AS distinct_followers
+        FROM follows GROUP BY followed_id),
+out AS (SELECT follower_id AS node, count(*) AS following FROM follows GROUP BY follower_id)
+SELECT ids.node, coalesce(followers, 0) AS followers, coalesce(following, 0) AS following,
+       coalesce(distinct_followers, 0) AS distinct_followers
+FROM ids LEFT JOIN inc USING (node) LEFT JOIN out USING (node)
+"""
+
+TOP_FOLLOWED_USERS_SQL = """
+SELECT row_number() OVER (ORDER BY followers DESC, user_id) AS rank, user_id, followers
+FROM (SELECT followed_id AS user_id, count(*) AS followers FROM follows GROUP BY followed_id)
+ORDER BY followers DESC, user_id LIMIT 100
+"""
+
+EDGE_QUALITY_SUMMARY_SQL = """
+SELECT count(*) AS rows,
+       (SELECT count(*) FROM (SELECT DISTINCT follower_id, followed_id FROM follows)) AS distinct_edges,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM follows)) AS duplicate_rows,
+       count(*) FILTER (WHERE follower_id = followed_id) AS self_follows,
+       (SELECT count(*) FROM (SELECT follower_id FROM follows UNION SELECT followed_id FROM follows))
+         AS nodes,
+       (SELECT count(*) FROM (SELECT followed_id FROM follows EXCEPT SELECT follower_id FROM follows))
+         AS followed_only,
+       count(*) FILTER (WHERE followed_at IS NULL) AS missing_time,
+       count(*) FILTER (WHERE ingested_at > followed_at + INTERVAL 24 HOUR) AS late_rows,
+       count(*) FILTER (WHERE ingested_at < followed_at) AS skewed_rows
+FROM follows
+"""
+
+FOLLOWER_COUNT_DRIFT_SQL = f"""
+WITH {sql_parts.COUNT_LINES},
+saved AS (
+  SELECT user_id, arg_max(followers, (file_name, line_no)) AS saved_followers
+  FROM count_lines_parsed WHERE problem IS NULL GROUP BY user_id),
+fresh AS (SELECT followed_id AS user_id, count(*) AS fresh_followers FROM follows GROUP BY 1)
+SELECT user_id, saved_followers, coalesce(fresh_followers, 0) AS fresh_followers,
+       coalesce(fresh_followers, 0) - saved_followers AS change
+FROM saved FULL JOIN fresh USING (user_id)
+"""
+
+HEAVY_HITTER_ACCOUNTS_SQL = """
+SELECT followed_id AS user_id, count(*) AS followers_est FROM follows GROUP BY followed_id
+HAVING count(*) * 100 >= (SELECT count(*) FROM follows)
+"""
