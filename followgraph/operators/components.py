@@ -40,11 +40,11 @@ def weak_components(edges: DataFrame) -> DataFrame:
     # plans of all earlier rounds.
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
     changed = labels
-    out_links = links.select(F.col("src").alias("node"), F.col("dst").alias("next"))
+    hot = traversal.hot_sources(links)
     rounds = 0
     while True:
-        offers = (changed.join(out_links, "node")
-                  .groupBy(F.col("next").alias("node")).agg(F.min("label").alias("offer")))
+        offers = (traversal.expand(changed, links, ["label"], hot)
+                  .groupBy("node").agg(F.min("label").alias("offer")))
         falls = (offers.join(labels, "node")
                  .where(F.col("offer") < F.col("label"))
                  .select("node", F.col("offer").alias("label"))

@@ -42,26 +42,82 @@ log = logging.getLogger(__name__)
 
 # Settled frontiers kept as separate checkpoints before they are compacted into one.
 COMPACT_AT = 8
+# A source with more out-edges than this many average partitions is salted,
+# into slices of 1/SLICES of an average partition so hashing spreads them evenly.
+HOT_FACTOR = 2
+SLICES = 4
 
 
 def prepare_edges(edges: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Distinct ``(src, dst)`` edges, hash-partitioned by ``src`` and persisted for reuse.
+    """Distinct ``(src, dst)`` edges, hash-partitioned by ``(src, salt)`` and persisted.
+
+    A source whose out-edges exceed ``HOT_FACTOR`` times an average partition
+    (say, one account that follows a third of the graph) is spread over
+    several ``salt`` values, each carrying a slice of its edges; every other
+    source has salt 0. ``salts`` on each row is its source's number of salts.
+    Searches replicate only hot frontier rows across their salts (`expand`),
+    so no task ever holds a hot adjacency whole.
 
     A persisted plan keeps its hash partitioning and exact size statistics, so
     each level's join shuffles (or broadcasts) only the frontier and never
     moves the edge table. Lost cached blocks are rebuilt from the short
-    lineage (scan, distinct, repartition).
+    lineage (scan, distinct, degree count, repartition).
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
     n = partitions or shuffle_partitions(spark)
-    prepared = (edges.select(F.col("src").cast("bigint"), F.col("dst").cast("bigint"))
+    distinct = (edges.select(F.col("src").cast("bigint"), F.col("dst").cast("bigint"))
                 .where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-                .distinct().repartition(n, "src").persist(StorageLevel.MEMORY_AND_DISK))
+                .distinct())
+    degrees = distinct.groupBy("src").agg(F.count(F.lit(1)).alias("degree")).persist()
+    # Average edges per partition; a source above HOT_FACTOR times that is hot.
+    # At most n * HOT_FACTOR sources can be hot, so the table of hot sources
+    # has a proven size bound and is broadcast.
+    share = max(1.0, (degrees.agg(F.sum("degree")).first()[0] or 0) / n)
+    hot = (degrees.where(F.col("degree") > F.lit(share * HOT_FACTOR))
+           .select("src", F.ceil(F.col("degree") * SLICES / F.lit(share)).cast("int").alias("salts")))
+    salted = (distinct.join(F.broadcast(hot), "src", "left")
+              .withColumn("salts", F.coalesce("salts", F.lit(1)))
+              .withColumn("salt", F.pmod(F.xxhash64("dst"), F.col("salts")).cast("int")))
+    prepared = (salted.select("src", "dst", "salt", "salts")
+                .repartition(n, "src", "salt").persist(StorageLevel.MEMORY_AND_DISK))
     prepared.count()
+    degrees.unpersist()
     return prepared
 
 
+def hot_sources(edges: DataFrame) -> DataFrame | None:
+    """``(node, salts)`` for sources spread over more than one salt, or None when there are none.
+
+    The table is small by construction (see `prepare_edges`) and is persisted
+    for the searches that broadcast it.
+    """
+    hot = (edges.where(F.col("salts") > 1)
+           .select(F.col("src").alias("node"), "salts").distinct().persist())
+    if hot.isEmpty():
+        hot.unpersist()
+        return None
+    return hot
+
+
+def expand(frontier: DataFrame, edges: DataFrame, keys: list[str],
+           hot: DataFrame | None) -> DataFrame:
+    """Successors of every frontier row: ``(*keys, node)`` with ``node`` the edge target.
+
+    Frontier rows of hot sources are replicated once per salt and meet each
+    slice of the source's edges in a different task; without hot sources every
+    row simply carries salt 0.
+    """
+    if hot is None:
+        fanned = frontier.select(*keys, "node", F.lit(0).alias("salt"))
+    else:
+        fanned = (frontier.join(F.broadcast(hot), "node", "left")
+                  .select(*keys, "node", F.explode(F.sequence(
+                      F.lit(0), F.coalesce(F.col("salts"), F.lit(1)) - 1)).alias("salt")))
+    out_edges = edges.select(F.col("src").alias("node"), "salt", F.col("dst").alias("next"))
+    return fanned.join(out_edges, ["node", "salt"]).select(*keys, F.col("next").alias("node"))
+
+
 def reverse_edges(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
 
@@ -99,14 +155,13 @@ def leveled_search(edges: DataFrame, starts: DataFrame, keys: list[str] | None =
     if ceiling is not None:
         ceiling = ceiling.select(*keys, "node", F.col("distance").alias("ceiling"))
 
-    out_edges = edges.select(F.col("src").alias("node"), F.col("dst").alias("next"))
+    hot = hot_sources(edges)
     settled: list[DataFrame] = []    # checkpointed frontiers: plan leaves, never nested plans
     frontier: DataFrame | None = None
     while max_hops is None or level <= max_hops:
         parts = []
         if frontier is not None:
-            step = frontier.join(out_edges, "node")
-            parts.append(step.select(*keys, F.col("next").alias("node")))
+            parts.append(expand(frontier, edges, keys, hot))
         if level <= last_start:
             parts.append(starts.where(F.col("distance") == level).select(*keys, "node"))
         candidates = reduce(DataFrame.union, parts).distinct()

@@ -97,7 +97,7 @@ def test_improve_touches_only_falling_nodes(spark):
     old = traversal.prepare_edges(spark.createDataFrame([(1, 2), (2, 3), (3, 4)], "src bigint, dst bigint"))
     saved = traversal.with_all_nodes(traversal.graph_nodes(old), traversal.single_source(old, 1))
     new_rows = spark.createDataFrame([(1, 3), (5, 6)], "src bigint, dst bigint")
-    full = traversal.prepare_edges(old.unionByName(new_rows))
+    full = traversal.prepare_edges(old.select("src", "dst").unionByName(new_rows))
     offers = traversal.new_edge_offers(new_rows, saved)
     improved = as_dict(traversal.improve(full, saved, offers), "node", "distance")
     assert improved == {3: 1, 4: 2}
@@ -151,3 +151,19 @@ def test_repartitioning_changes_nothing(spark, rows):
     base = as_dict(traversal.single_source(traversal.prepare_edges(rows), 1), "node", "distance")
     other = traversal.prepare_edges(rows.repartition(3), partitions=5)
     assert as_dict(traversal.single_source(other, 1), "node", "distance") == base
+
+
+def test_hot_source_is_salted_and_spread(spark):
+    # Made-up star: account 0 follows 400 accounts, then a short chain hangs off one of them.
+    rows = [(0, i) for i in range(1, 401)] + [(400, 500), (500, 501), (7, 0)]
+    edges = traversal.prepare_edges(spark.createDataFrame(rows, "src bigint, dst bigint"), partitions=4)
+    salts = {r["src"]: r["salts"] for r in edges.select("src", "salts").distinct().collect()}
+    assert salts[0] > 1 and all(v == 1 for k, v in salts.items() if k != 0)
+    per_partition = edges.rdd.glom().map(len).collect()
+    assert max(per_partition) < len(rows) / 2
+    got = as_dict(traversal.single_source(edges, 7), "node", "distance")
+    assert got == {**{i: 2 for i in range(1, 401)}, 7: 0, 0: 1, 500: 3, 501: 4}
+    from followgraph.operators import components
+    comp = {r["node"]: (r["component"], r["size"]) for r in
+            components.weak_components(spark.createDataFrame(rows, "src bigint, dst bigint")).collect()}
+    assert set(comp.values()) == {(0, 403)}
