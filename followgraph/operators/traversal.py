@@ -207,7 +207,6 @@ def single_source(edges: DataFrame, source: int, max_hops: int | None = None) ->
 
     A source that is not a node of the graph reaches nothing.
     """
-    spark = edges.sparkSession
     start = (graph_nodes(edges).where(F.col("node") == F.lit(source))
              .select("node", F.lit(0).cast("bigint").alias("distance")))
     return leveled_search(edges, start, max_hops=max_hops)
