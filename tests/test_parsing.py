@@ -98,3 +98,20 @@ def test_seed_files(spark):
         "b": (None, None, "bad_line"),
         "c": ([9223372036854775807, -5], 2, None),
     }
+
+
+def test_read_text_lines_numbers_each_file(spark, tmp_path):
+    from followgraph.sources.lines import read_text_lines
+
+    folder = tmp_path / "crawl"
+    folder.mkdir()
+    # Made-up crawl files: a final newline, a CR before LF, and a file without a final newline.
+    (folder / "a.txt").write_bytes(b"1,2\n3,4\r\n\n5,6\n")
+    (folder / "b.txt").write_bytes(b"7,8")
+    rows = sorted((r["file_name"].rsplit("/", 1)[-1], r["line_no"], r["line"])
+                  for r in read_text_lines(spark, str(folder)).collect())
+    assert rows == [("a.txt", 1, "1,2"), ("a.txt", 2, "3,4\r"), ("a.txt", 3, ""),
+                    ("a.txt", 4, "5,6"), ("b.txt", 1, "7,8")]
+    parsed = {(r["line_no"], r["problem"]) for r in parse_edge_lines(read_text_lines(spark, str(folder)))
+              .where("file_name like '%a.txt'").collect()}
+    assert parsed == {(1, None), (2, None), (3, "blank"), (4, None)}
