@@ -153,3 +153,16 @@ def test_scans_prune_columns_and_push_filters(spark, small):
     plan = _plan(read_follows(spark, small).where(F.col("followed_id") == 1).select("follower_id"))
     assert "PushedFilters: [IsNotNull(followed_id), EqualTo(followed_id,1)]" in plan
     assert "ReadSchema: struct<follower_id:bigint,followed_id:bigint>" in plan
+
+
+def test_degree_plot_laws(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    path = os.path.join(tables, "follows.parquet")
+    rows, followed = duckdb.sql(
+        f"SELECT count(*), count(DISTINCT followed_id) FROM '{path}'").fetchall()[0]
+    plot = popularity.degree_plot_job(spark, tables).collect()
+    assert sum(r["users"] for r in plot) == followed
+    assert sum(r["followers"] * r["users"] for r in plot) == rows
+    orders = popularity.orders_graph_degree_plot(spark, tables).collect()
+    edges = spark.read.parquet(os.path.join(tables, "orders.parquet")).count()
+    assert sum(r["followers"] * r["users"] for r in orders) == edges
