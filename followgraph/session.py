@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this package is written against: adaptive execution
 # (runtime coalescing and skew splitting of joins) and UTC time arithmetic.
@@ -64,3 +64,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-used folder path for one job run under the shared root."""
     return f"{checkpoint_root(spark)}/followgraph-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under the shared work folder and read it back, which cuts its lineage."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
