@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from followgraph.llm import (
-    bpe, decontamination, exact_dedup, language_id, license_scan, near_dedup, quality, toxicity, url_filter,
+    bpe, decontamination, exact_dedup, language_id, license_scan, near_dedup, quality,
+    substring_dedup, toxicity, url_filter,
 )
 from followgraph.sources.tables import read_table
 
@@ -36,6 +37,12 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "held_out", "found.*")
 
 
+def passage_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats passages of earlier ones, and a digest of the rest."""
+    kept = substring_dedup.drop_repeated_passages(read_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of equal texts of every document and the one that stays."""
     return exact_dedup.exact_copies(read_table(spark, tables_dir, "documents")).drop("chunks")
