@@ -10,11 +10,14 @@ joined string by a table of offsets.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import unicodedata
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -26,8 +29,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+SPACES = regex.compile(r"\p{White_Space}+")
+CONTROLS = regex.compile("[\x1c-\x1f]")
 WORD_END = "\n"  # stands for the end-of-word suffix; no byte-level symbol is a line feed
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 250_000
 
 
 def byte_symbols() -> list[str]:
@@ -37,6 +42,22 @@ def byte_symbols() -> list[str]:
     return [chr(byte if byte in own else next(rest)) for byte in range(256)]
 
 
+class WordCache(dict):
+    """Token ids of recent words; when it is full, words that aren't used again are forgotten."""
+
+    def __init__(self, encode: Callable[[str], tuple[int, ...]], most: int):
+        super().__init__()
+        self.encode, self.most, self.older = encode, most, {}
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        if len(self) >= self.most:
+            self.older = dict(self)
+            self.clear()
+        found = self.older.get(word)
+        self[word] = found = self.encode(word) if found is None else found
+        return found
+
+
 class Vocabulary:
     """Token ids, the pairs they are merged from, and the automaton that finds them."""
 
@@ -61,11 +82,18 @@ class Vocabulary:
         for text in self.ids:
             self.automaton.add_word(text, text)
         self.automaton.make_automaton()
-        # The next token to try instead of each token: its longest beginning that is one.
-        self.shorter = {text: next((text[:n] for n in range(len(text) - 1, 0, -1) if text[:n] in self.ids), None)
-                        for text in self.ids}
+        # The longest token that begins every beginning of a token, and the next shorter one
+        # to try instead of each token.
+        self.longest: dict[str, str | None] = {"": None}
+        self.shorter: dict[str, str | None] = {}
+        for text in sorted(self.ids, key=len):
+            for n in range(1, len(text) + 1):
+                if text[:n] not in self.longest:
+                    self.longest[text[:n]] = text[:n] if text[:n] in self.ids else self.longest[text[:n - 1]]
+            self.shorter[text] = self.longest[text[:-1]]
         self.compatible = lru_cache(1 << 18)(self._compatible)
-        self.words: dict[str, list[int]] = {}
+        self.pieces = WordCache(self.encode_piece, CACHED_WORDS)
+        self.words = WordCache(self.encode_word, CACHED_WORDS)
         longest_first = sorted(self.special, key=len, reverse=True)
         self.special_strings = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")")
 
@@ -96,15 +124,22 @@ class Vocabulary:
                 # equal ranks the border's is applied before it.
                 until, right = b + 1, self.parts[right][0]
 
-    def encode_word(self, piece: str) -> list[int]:
+    def _longest(self, rest: str) -> str | None:
+        """The longest token that ``rest`` begins with."""
+        return self.longest[rest[:self.automaton.longest_prefix(rest)]]
+
+    def encode_word(self, word: str) -> tuple[int, ...]:
+        """Token ids of a lower-cased word with its punctuation."""
+        if word.isascii() and word.isalpha():
+            return self.encode_piece(word)
+        return tuple(number for piece in PIECES.findall(word) for number in self.pieces[piece])
+
+    def encode_piece(self, piece: str) -> tuple[int, ...]:
         # Printable ASCII characters are their own symbols.
         word = (piece if piece.isascii() and piece.isprintable()
                 else "".join([self.symbols[byte] for byte in piece.encode()])) + WORD_END
-        longest: list[str | None] = [None] * len(word)
-        for end, text in self.automaton.iter(word):  # of one start, the longest comes last
-            longest[end + 1 - len(text)] = text
         taken: list[str] = []
-        at, token = 0, longest[0]
+        at, token = 0, self._longest(word)
         dead = set()  # a prefix has one segmentation, so a place that failed once always fails
         while True:
             while token is not None:
@@ -121,8 +156,8 @@ class Vocabulary:
             taken.append(token)
             at = after
             if at == len(word):
-                return [self.ids[token] for token in taken]
-            token = longest[at]
+                return tuple(self.ids[token] for token in taken)
+            token = self._longest(word[at:])
 
     def encode(self, text: str) -> list[int]:
         """Token ids of a text; the strings of special tokens become those tokens."""
@@ -134,20 +169,19 @@ class Vocabulary:
             if not part.isascii():
                 # Each character is lowered by itself, so a final sigma has no form of its own.
                 part = unicodedata.normalize("NFC", part).replace("\u03a3", "\u03c3")
-            for piece in PIECES.findall(part.lower()):
-                known = self.words.get(piece)
-                if known is None:
-                    if len(self.words) >= CACHED_WORDS:
-                        self.words.clear()
-                    known = self.words[piece] = self.encode_word(piece)
-                numbers += known
+            lower = part.lower()
+            # str.split also splits at these four characters, which are not white space here.
+            words = SPACES.split(lower) if CONTROLS.search(lower) else lower.split()
+            numbers.extend(chain.from_iterable(map(self.words.__getitem__, words)))
         return numbers
 
 
 @lru_cache(1)
 def vocabulary(definition: str) -> Vocabulary:
     """Built once in each Python process."""
-    return Vocabulary(definition)
+    built = Vocabulary(definition)
+    gc.freeze()  # its many small objects stay, so the garbage collector need not visit them again
+    return built
 
 
 def read_definition(path: str | None = None) -> str:

@@ -88,13 +88,15 @@ def _kept_stretches(n_words: pa.Array, cuts: pa.Array) -> pa.Array:
 
 def repeated_windows(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id, first, windows): windows of 50 words from word ``first`` on that a smaller id also has."""
-    tokens = documents.select(F.col(id_column).alias("id"), words(F.col(text_column)).alias("tokens")).where("id IS NOT NULL")
-    runs = saved(tokens.select("id", F.explode(_runs(hashes("tokens"))).alias("run")).select("id", "run.*"), "window-runs")
+    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id IS NOT NULL")
+    runs = saved(texts.select("id", F.explode(_runs(hashes(words(F.col("text"))))).alias("run"))
+                 .select("id", "run.*"), "window-runs")
     shared = runs.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     spots = (runs.join(shared, "anchor", "left_semi")
              .groupBy("id").agg(F.collect_set(F.struct("anchor", "first", "windows")).alias("spots")))
     stretch = F.array_join(F.slice("tokens", F.col("spot.first") + 1, F.col("spot.windows") + WINDOW - 1), " ")
-    stretches = saved(tokens.join(spots, "id").select("id", "tokens", F.explode("spots").alias("spot"))
+    stretches = saved(texts.join(spots, "id").select("id", words(F.col("text")).alias("tokens"), "spots")
+                      .select("id", "tokens", F.explode("spots").alias("spot"))
                       .select("id", "spot.*", stretch.alias("stretch"))
                       .withColumn("mark", F.unhex(F.md5("stretch"))), "shared-stretches")
 
