@@ -133,7 +133,8 @@ def _one_round(hist: DataFrame, active: dict) -> None:
     run_ids = F.array(*[F.lit(i) for i in centroids])
     table = F.create_map(*[x for i, cs in centroids.items()
                            for x in (F.lit(i), F.array(*[F.lit(c).cast("bigint") for c in cs]))])
-    x = F.col("value").cast(EXACT)
+    # Measured from the old centroid, so that squares of large counts don't overflow.
+    x = F.col("value").cast(EXACT) - F.col("cluster").cast(EXACT)
     w = F.col("weight").cast(EXACT)
     assigned = hist.select("value", "weight", F.explode(run_ids).alias("run")).select(
         "run", "value", "weight",
@@ -148,11 +149,12 @@ def _one_round(hist: DataFrame, active: dict) -> None:
         mapping, merged, updates = {}, {}, []
         for row in sorted(per_run[i], key=lambda r: r["cluster"]):
             n, s, q = int(row["n"]), int(row["s"]), int(row["q"])
-            c = _trunc_div(s, n)
-            mapping[int(row["cluster"])] = c
+            old = int(row["cluster"])
+            c = _trunc_div(s + n * old, n)
+            mapping[old] = c
             updates.append((int(row["cluster"]), c, n))
             members, sse = merged.get(c, (0, 0))
-            merged[c] = (members + n, sse + q - 2 * c * s + c * c * n)
+            merged[c] = (members + n, sse + q - 2 * (c - old) * s + (c - old) ** 2 * n)
         run.inputs.append(centroids[i])
         run.mappings.append(mapping)
         run.updates.append(updates)

@@ -79,8 +79,10 @@ def prepare_edges(edges: DataFrame, partitions: int | None = None) -> DataFrame:
     salted = (distinct.join(F.broadcast(hot), "src", "left")
               .withColumn("salts", F.coalesce("salts", F.lit(1)))
               .withColumn("salt", F.pmod(F.xxhash64("dst"), F.col("salts")).cast("int")))
+    # Without hot sources the salt is a constant, which no join could match on.
+    keys = ["src"] if hot.isEmpty() else ["src", "salt"]
     prepared = (salted.select("src", "dst", "salt", "salts")
-                .repartition(n, "src", "salt").persist(StorageLevel.MEMORY_AND_DISK))
+                .repartition(n, *keys).persist(StorageLevel.MEMORY_AND_DISK))
     prepared.count()
     degrees.unpersist()
     return prepared
@@ -105,15 +107,15 @@ def expand(frontier: DataFrame, edges: DataFrame, keys: list[str],
     """Successors of every frontier row: ``(*keys, node)`` with ``node`` the edge target.
 
     Frontier rows of hot sources are replicated once per salt and meet each
-    slice of the source's edges in a different task; without hot sources every
-    row simply carries salt 0.
+    slice of the source's edges in a different task.
     """
     if hot is None:
-        fanned = frontier.select(*keys, "node", F.lit(0).alias("salt"))
-    else:
-        fanned = (frontier.join(F.broadcast(hot), "node", "left")
-                  .select(*keys, "node", F.explode(F.sequence(
-                      F.lit(0), F.coalesce(F.col("salts"), F.lit(1)) - 1)).alias("salt")))
+        out_edges = edges.select(F.col("src").alias("node"), F.col("dst").alias("next"))
+        return (frontier.select(*keys, "node").join(out_edges, "node")
+                .select(*keys, F.col("next").alias("node")))
+    fanned = (frontier.join(F.broadcast(hot), "node", "left")
+              .select(*keys, "node", F.explode(F.sequence(
+                  F.lit(0), F.coalesce(F.col("salts"), F.lit(1)) - 1)).alias("salt")))
     out_edges = edges.select(F.col("src").alias("node"), "salt", F.col("dst").alias("next"))
     return fanned.join(out_edges, ["node", "salt"]).select(*keys, F.col("next").alias("node"))
 

@@ -42,7 +42,8 @@ def assign_clusters(spark: SparkSession, tables_dir: str, seeds: str = SEED_FILE
 
 def _one_update(spark: SparkSession, tables_dir: str, seeds: str) -> DataFrame:
     assigned = assign_clusters(spark, tables_dir, seeds)
-    x = F.col("followers").cast(km.EXACT)
+    # Distances from the old centroid stay far smaller than the counts themselves.
+    x = F.col("followers").cast(km.EXACT) - F.col("centroid").cast(km.EXACT)
     return assigned.groupBy(F.col("centroid").alias("old_centroid")).agg(
         F.expr(f"sum(cast(followers as {km.EXACT})) div count(1)").cast("bigint").alias("centroid"),
         F.count(F.lit(1)).cast("bigint").alias("members"),
@@ -57,11 +58,11 @@ def centroid_update_round(spark: SparkSession, tables_dir: str, seeds: str = SEE
 def cluster_sse_round(spark: SparkSession, tables_dir: str, seeds: str = SEED_FILE) -> DataFrame:
     """SSE of each cluster after one update, about its updated centroid.
 
-    Uses ``sum((x - c)^2) = q - 2cs + nc^2`` on the per-cluster sums, so the
-    points are read once; clusters with equal new centroids are combined.
+    With x and c measured from the old centroid, ``sum((x - c)^2) = q - 2cs + nc^2``
+    on the per-cluster sums, so the points are read once; clusters with equal new centroids are combined.
     """
     u = _one_update(spark, tables_dir, seeds)
-    c = F.col("centroid").cast(km.EXACT)
+    c = F.col("centroid").cast(km.EXACT) - F.col("old_centroid").cast(km.EXACT)
     n = F.col("members").cast(km.EXACT)
     sse = F.col("q") - F.lit(2).cast(km.EXACT) * c * F.col("s") + c * c * n
     return u.groupBy("centroid").agg(F.sum(sse).cast(km.EXACT).alias("sse"))

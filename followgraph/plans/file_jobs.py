@@ -203,7 +203,7 @@ def kmeans_from_files(count_lines: DataFrame, seed_lines: DataFrame, seed_file:
 
     km.run_kmeans(km.value_histogram(points, "followers"), {0: seeds}, max_iter,
                   runs={0: run}, on_round=save)
-    return spark.read.parquet(stats_path).select("iteration", "centroid", "members", "sse")
+    return spark.read.parquet(stats_path).select(F.col("iteration").cast("bigint"), "centroid", "members", "sse")
 
 
 def _completed_rounds(spark: SparkSession, output_path: str, stats_path: str,

@@ -4,14 +4,15 @@ Stored tables are versioned folders ``<store>/v=<n>`` plus a commit log
 ``<store>/log``: a version becomes current only once its log row is written,
 so a crash between the two leaves the previous version current and a rerun
 simply writes the version again. The log also records which ingest range each
-version merged, so merging the same range twice is a no-op.
+version merged, so no row is merged twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from followgraph.operators import degrees, traversal
@@ -52,20 +53,29 @@ def _commit(spark: SparkSession, store: str, table: DataFrame, start, end) -> No
         .write.mode("append").parquet(f"{store}/log")
 
 
-def _range_merged(spark: SparkSession, store: str, start, end) -> bool:
-    log = _log(spark, store)
-    same = log.where(F.col("range_start").eqNullSafe(F.lit(start).cast("timestamp"))
-                     & F.col("range_end").eqNullSafe(F.lit(end).cast("timestamp")))
-    return not same.isEmpty()
+def _within(start, end) -> Column:
+    """Whether a row was ingested in ``[start, end)``; None leaves that side open."""
+    time = F.col("ingested_at")
+    after = F.lit(True) if start is None else time >= F.lit(start)
+    return after if end is None else after & (time < F.lit(end))
 
 
-def _in_range(follows: DataFrame, start, end) -> DataFrame:
-    cond = F.lit(True)
-    if start is not None:
-        cond = cond & (F.col("ingested_at") >= F.lit(start).cast("timestamp"))
+def _merged(spark: SparkSession, store: str) -> Column:
+    """Whether a row lies in a range that the store already holds."""
+    ranges = _log(spark, store).select("range_start", "range_end").collect()
+    return reduce(lambda found, row: found | _within(row.range_start, row.range_end), ranges, F.lit(False))
+
+
+def _closed_end(follows: DataFrame, start, end):
+    """``end``, or just after the latest row of an open range; None if that has no row.
+
+    Only what has been seen is recorded as merged, so rows that arrive later are still new.
+    """
     if end is not None:
-        cond = cond & (F.col("ingested_at") < F.lit(end).cast("timestamp"))
-    return follows.where(cond)
+        return end
+    latest = follows.where(_within(start, None)).agg(
+        (F.max("ingested_at") + F.expr("INTERVAL 0.000001 SECOND")).alias("end")).first()
+    return latest["end"]
 
 
 # -- follower counts -------------------------------------------------------------
@@ -77,13 +87,15 @@ def merge_follower_counts(follows: DataFrame, store: str, start=None, end=None)
     """Upsert the counts of follows ingested in ``[start, end)`` into the stored count table.
 
     Existing accounts get their count raised, new accounts are inserted and
-    the rest keep their row. The merged range is logged, so merging it again
-    changes nothing; returns whether anything was merged.
+    the rest keep their row. Merged ranges are logged, and only rows outside them
+    are merged, so ranges may repeat or overlap; returns whether there were any.
     """
     spark = follows.sparkSession
-    if _range_merged(spark, store, start, end):
+    end = _closed_end(follows, start, end)
+    new = follows.where(_within(start, end) & ~_merged(spark, store))
+    if end is None or new.isEmpty():
         return False
-    delta = degrees.follower_counts(follow_rows(_in_range(follows, start, end)))
+    delta = degrees.follower_counts(follow_rows(new))
     if current_version(spark, store) is None:
         table = delta
     else:
@@ -112,10 +124,10 @@ DISTANCE_SCHEMA = "node bigint, distance bigint"
 def save_distances(follows: DataFrame, store: str, source: int = SOURCE, end=None) -> None:
     """Compute and store distances from ``source`` over follows ingested before ``end``."""
     spark = follows.sparkSession
-    edges = traversal.prepare_edges(follow_edges(_in_range(follows, None, end)))
+    edges = traversal.prepare_edges(follow_edges(follows.where(_within(None, end))))
     table = traversal.with_all_nodes(traversal.graph_nodes(edges),
                                      traversal.single_source(edges, source))
-    _commit(spark, store, table, None, end)
+    _commit(spark, store, table, None, _closed_end(follows, None, end))
     edges.unpersist()
 
 
@@ -127,11 +139,14 @@ def update_distances(follows: DataFrame, store: str, start, end=None, source: in
     edge set with the stored distances as the ceiling.
     """
     spark = follows.sparkSession
-    if _range_merged(spark, store, start, end):
+    end = _closed_end(follows, start, end)
+    merged = _merged(spark, store)
+    new = follows.where(_within(start, end) & ~merged)
+    if end is None or new.isEmpty():
         return False
     saved = read_version(spark, store, DISTANCE_SCHEMA)
-    new_rows = follow_edges(_in_range(follows, start, end))
-    edges = traversal.prepare_edges(follow_edges(_in_range(follows, None, end)))
+    new_rows = follow_edges(new)
+    edges = traversal.prepare_edges(follow_edges(follows.where(merged | _within(start, end))))
     nodes = traversal.graph_nodes(edges).unionByName(saved.select("node")).distinct()
     offers = traversal.new_edge_offers(new_rows, saved)
     # A source that was not a node before starts at 0 once it appears.

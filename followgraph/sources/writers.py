@@ -6,6 +6,7 @@ is never overwritten by accident.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,8 +62,9 @@ def write_quarantine(rejected: DataFrame, path: str) -> None:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on its file system (local, HDFS, S3 and so on)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    """Whether Spark finds a file or folder at a path, in whatever store it lies."""
+    try:
+        spark.read.text(path)
+    except AnalysisException as error:
+        return error.getCondition() != "PATH_NOT_FOUND"
+    return True
