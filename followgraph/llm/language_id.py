@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 WORD = re.compile(r"[^\W\d_]+")
 GROUPS = (4, 3, 2, 1)
 UNKNOWN = "und"
-CACHED_WORDS = 1 << 18
+CACHED_WORDS = 100_000
 
 
 def letter_groups(word: str, length: int) -> list[str]:
@@ -119,14 +119,11 @@ def learn(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "te
 
 def language_of(spark: SparkSession, text: Column, model: LanguageModel) -> Column:
     """The struct (lang_pred, score) of every text; ``und`` and 0 for NULL or a text without a letter."""
-    shared = spark.sparkContext.broadcast((model.languages, model.scores))
-    kept: list[LanguageModel] = []
+    shared = spark.sparkContext.broadcast(model)  # each process keeps its cache from task to task
 
     @F.arrow_udf(T.StructType([T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]))
     def predict(texts: pa.Array) -> pa.Array:
-        if not kept:
-            kept.append(LanguageModel(*shared.value))
-        found = [kept[0].predict(text.as_py() or "") for text in texts]
+        found = [shared.value.predict(text.as_py() or "") for text in texts]
         return pa.StructArray.from_arrays([pa.array([name for name, _ in found], pa.string()),
                                            pa.array([score for _, score in found], pa.float64())],
                                           ["lang_pred", "score"])
