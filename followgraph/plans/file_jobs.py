@@ -3,7 +3,9 @@
 Each job has a core function taking the input lines and an output folder, and
 a ``(spark, tables_dir)`` entry point that runs it into a fresh folder under
 the session's shared checkpoint root. Entry points return the written result
-read back and parsed again, so every run checks its own round trip.
+read back and parsed again, so every run checks its own round trip; only the
+resumed traversal returns typed rows, as its text form cannot tell very large
+distances from "not reached".
 
 Malformed lines are never dropped silently: they are kept unchanged, with
 their file name and line number, in a ``quarantine`` folder next to the result.
@@ -36,21 +38,20 @@ LOADED_SCHEMA = "file_name string, line_no bigint, follower_id bigint, followed_
 
 
 def _split(parsed: DataFrame, out_dir: str) -> DataFrame:
-    """Quarantine the rejected lines; return the valid ones (persisted for reuse)."""
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    """Quarantine the rejected lines; return the valid ones."""
     write_quarantine(parsed.where(F.col("problem").isNotNull()), f"{out_dir}/quarantine")
     return parsed.where(F.col("problem").isNull())
 
 
 def read_pairs(spark: SparkSession, path: str, key: str, value: str) -> DataFrame:
     """Read ``key,value`` text lines written by `write_pairs`."""
-    parsed = parse_count_lines(read_text_lines(spark, path))
+    parsed = parse_count_lines(read_text_lines(spark, path, numbered=False))
     return parsed.select(F.col("user_id").alias(key), F.col("followers").alias(value))
 
 
 def read_state(spark: SparkSession, path: str) -> DataFrame:
     """Read saved state lines written by `write_state`."""
-    return st.valid_state(parse_state_lines(read_text_lines(spark, path)))
+    return st.valid_state(parse_state_lines(read_text_lines(spark, path, numbered=False)))
 
 
 # -- follower counts, maximum, histogram ---------------------------------------
@@ -141,6 +142,7 @@ def resume_traversal(state_lines: DataFrame, out_dir: str, source: int = SOURCE)
 
     Start distances are the saved ones with ``source`` at 0; the result for a
     node is the least ``start(u) + hops(u, node)``. Lists and flags are kept.
+    The state is written as typed rows to ``typed`` and as text to ``state``.
     """
     spark = state_lines.sparkSession
     saved = st.consolidate(_state_quarantine(state_lines, out_dir).select(*st.STATE_COLUMNS))
@@ -156,8 +158,11 @@ def resume_traversal(state_lines: DataFrame, out_dir: str, source: int = SOURCE)
              .select("node", F.col("settled").alias("distance"),
                      F.coalesce("active", F.lit(False)).alias("active"),
                      F.coalesce("neighbors", st.empty_list()).alias("neighbors")))
-    write_state(final, f"{out_dir}/state")
-    return read_state(spark, f"{out_dir}/state")
+    final.write.parquet(f"{out_dir}/typed")
+    saved.unpersist()
+    typed = spark.read.schema(final.schema).parquet(f"{out_dir}/typed")
+    write_state(typed, f"{out_dir}/state")
+    return typed
 
 
 def shortest_path_resume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,8 +191,8 @@ def kmeans_from_files(count_lines: DataFrame, seed_lines: DataFrame, seed_file:
     spark = count_lines.sparkSession
     seeds = seeds_of_file(seed_lines, seed_file)
     parsed = parse_count_lines(count_lines)
-    if not path_exists(spark, quarantine_dir):
-        write_quarantine(parsed.where(F.col("problem").isNotNull()), quarantine_dir)
+    if not path_exists(spark, f"{quarantine_dir}/_SUCCESS"):  # a crash may have left half of it
+        write_quarantine(parsed.where(F.col("problem").isNotNull()), quarantine_dir, mode="overwrite")
     points = parsed.where(F.col("problem").isNull())
     stats_path = f"{output_path}_rounds"
     run = _completed_rounds(spark, output_path, stats_path, seeds)
@@ -274,8 +279,12 @@ def load_edge_files(edge_lines: DataFrame, table_dir: str,
 
 
 def read_loaded_edges(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The typed edge table written by `load_edge_files`."""
+    """The typed edge table written by `load_edge_files`: rows of files whose load finished."""
+    if not path_exists(spark, f"{table_dir}/loaded_files"):
+        return spark.createDataFrame([], LOADED_SCHEMA).drop("file_key")
+    loaded = spark.read.parquet(f"{table_dir}/loaded_files").select("file_name")
     return (spark.read.schema(LOADED_SCHEMA).parquet(f"{table_dir}/edges")
+            .join(loaded, "file_name", "left_semi")
             .select("file_name", "line_no", "follower_id", "followed_id"))
 
 

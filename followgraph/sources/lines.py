@@ -26,13 +26,17 @@ from followgraph.functions.parsing import (
 LINE_COLUMNS = ["file_name", "line_no", "line"]
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_text_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
     """Read text files into ``(file_name, line_no, line)`` with 1-based line numbers.
 
     Line numbers need a file's lines in order, so each file is read whole by one
-    task. Part files written by a distributed job are bounded in size; for a
-    single huge file, split it before landing it.
+    task. With ``numbered=False`` a file of any size is read in splits by many
+    tasks, and ``line_no`` is NULL.
     """
+    if not numbered:
+        return spark.read.text(path, lineSep="\n").select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line"))
     files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("value"))
     # A final line terminator ends the last line instead of starting an empty one.

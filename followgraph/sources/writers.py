@@ -1,7 +1,7 @@
 """Writers for the headerless text formats and small helpers for job folders.
 
-Every writer refuses to write into an existing folder, so a finished result
-is never overwritten by accident.
+Every writer refuses to write into an existing folder unless told otherwise, so a
+finished result is never overwritten by accident.
 """
 
 from __future__ import annotations
@@ -56,9 +56,9 @@ def write_state(state: DataFrame, path: str) -> None:
     write_lines(state.select(state_line(state).alias("value")), path)
 
 
-def write_quarantine(rejected: DataFrame, path: str) -> None:
+def write_quarantine(rejected: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Rejected raw lines kept unchanged with where they came from."""
-    rejected.select("file_name", "line_no", "line").write.mode("errorifexists").parquet(path)
+    rejected.select("file_name", "line_no", "line").write.mode(mode).parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -1,76 +1,38 @@
 """The degree histogram (accounts per follower count) kept current while follows stream in.
 
-Per-account counts are kept as streaming state, keyed by account, in Spark's
-state store (use the RocksDB provider for large key counts). Each micro-batch
-the state function receives only the accounts that got new rows and emits
-one transition per account: its old count and its new count. The histogram
-is tiny -- one row per distinct count -- so each batch folds its transitions
-(-1 at the old bin, +1 at the new one) into the previous version and writes
-a new version named by batch id; a replayed batch rewrites that version.
+It follows the table of streamed follower counts: whenever a micro-batch has written a new
+version of the counts, the histogram of that version is written under the same batch id.
+All of it is hash aggregation with map-side counting, so no account is too popular.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from followgraph.streaming.common import (
-    commit, last_commit, last_commit_before, run_available, start_batches,
-)
+from followgraph.operators.degrees import follower_histogram
+from followgraph.streaming import follower_counts
+from followgraph.streaming.common import last_commit, run_available
 
-TRANSITION_SCHEMA = "user_id bigint, old_count bigint, new_count bigint"
-STATE_SCHEMA = "followers bigint"
 HIST_SCHEMA = "followers bigint, users bigint"
 
 
 def start(follows: DataFrame, table_dir: str, checkpoint: str,
           available_now: bool = True) -> StreamingQuery:
-    """Start maintaining the histogram under ``table_dir``."""
-
-    # Defined here so it is shipped to Python workers by value, not by import.
-    def count_transition(key: tuple, batches: Iterator[pd.DataFrame],
-                         state: GroupState) -> Iterator[pd.DataFrame]:
-        """One account: add this batch's rows to its stored count, emit (old, new)."""
-        old = state.get[0] if state.exists else 0
-        new = old + sum(len(b) for b in batches)
-        state.update((new,))
-        yield pd.DataFrame({"user_id": [key[0]], "old_count": [old], "new_count": [new]})
-
-    transitions = (follows.select(F.col("followed_id").alias("user_id"))
-                   .groupBy("user_id")
-                   .applyInPandasWithState(count_transition, TRANSITION_SCHEMA, STATE_SCHEMA,
-                                           "update", GroupStateTimeout.NoTimeout))
+    """Start maintaining the histogram, and the counts it is made of, under ``table_dir``."""
 
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        moves = (batch.where(F.col("old_count") > 0)
-                 .select(F.col("old_count").alias("followers"), F.lit(-1).alias("delta"))
-                 .unionByName(batch.select(F.col("new_count").alias("followers"),
-                                           F.lit(1).alias("delta"))))
-        previous = last_commit_before(spark, f"{table_dir}/log", batch_id)
-        if previous is not None:
-            moves = moves.unionByName(
-                spark.read.schema(HIST_SCHEMA).parquet(f"{table_dir}/v={previous}")
-                .select("followers", F.col("users").alias("delta")))
-        hist = (moves.groupBy("followers").agg(F.sum("delta").cast("bigint").alias("users"))
-                .where(F.col("users") != 0))
-        hist.coalesce(1).write.mode("overwrite").parquet(f"{table_dir}/v={batch_id}")
-        commit(spark, f"{table_dir}/log", batch_id)
+    def write(counts: DataFrame, batch_id: int) -> None:
+        follower_histogram(counts).write.mode("overwrite").parquet(f"{table_dir}/histogram/v={batch_id}")
 
-    return start_batches(transitions, fold, checkpoint, "follower_histogram", available_now, "update")
+    return follower_counts.start(follows, f"{table_dir}/counts", checkpoint, available_now, write)
 
 
 def read_histogram(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current histogram ``(followers, users)``."""
-    v = last_commit(spark, f"{table_dir}/log")
-    if v is None:
+    version = last_commit(spark, f"{table_dir}/counts/log")
+    if version is None:
         return spark.createDataFrame([], HIST_SCHEMA)
-    return spark.read.schema(HIST_SCHEMA).parquet(f"{table_dir}/v={v}")
+    return spark.read.schema(HIST_SCHEMA).parquet(f"{table_dir}/histogram/v={version}")
 
 
 def run(follows: DataFrame, table_dir: str, checkpoint: str) -> DataFrame:

@@ -2,22 +2,17 @@
 
 A row is late when it was ingested more than ``late_after`` after its follow
 time; late rows go unchanged to a side table and are not counted. Every
-counted row therefore has ``followed_at >= ingested_at - late_after``, so once
-the stream has seen ingest times up to T (and rows arrive at most
-``arrival_slack`` out of ingest order), no counted row can still fall into an
-hour that ends before ``T - late_after - arrival_slack``. That bound is the
-watermark: hours that end below it are final and are emitted exactly once.
-
-Per micro-batch (all writes keyed by batch id, so a replay is harmless):
-
-1. late rows are appended to ``late/``;
-2. counted rows are pre-aggregated to ``(hour, followed_id, n)`` and appended
-   to ``pending/`` partitioned by day, so finalizing an hour reads one day;
-3. the batch's largest ingest time is recorded in ``progress/``;
-4. hours below the watermark and not yet emitted are summed from
-   ``pending/`` and written to ``hours/``.
-
-``flush`` finalizes every remaining hour once the input is known to be complete.
+counted row therefore has ``followed_at >= ingested_at - late_after``.
+
+The stream only collects. Per micro-batch (all writes keyed by batch id, so a
+replay is harmless) late rows are appended to ``late/``, and counted rows are
+pre-aggregated to ``(hour, followed_id, n)`` and appended to ``pending/`` by day.
+
+How far the input is complete cannot be seen from the rows, as files may land days
+late and out of order. Whoever lands the files says so: once everything ingested
+before T has landed and been processed, ``emit(..., complete_until=T)`` writes the
+hours that end at or before ``T - late_after``, which no counted row can reach any
+more. Without a T the whole input is complete and all remaining hours are written.
 """
 
 from __future__ import annotations
@@ -29,15 +24,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from followgraph.sources.writers import path_exists
-from followgraph.streaming.common import run_available, start_batches, write_batch_partition
+from followgraph.streaming.common import (
+    COMMIT_SCHEMA, commit, last_commit, last_commit_before, run_available, start_batches, write_batch_partition,
+)
 
 LATE_AFTER = dt.timedelta(hours=48)
-ARRIVAL_SLACK = dt.timedelta(hours=24)
-# Batch id under which `flush` writes, above any micro-batch id.
-FLUSH_BATCH = 2 ** 62
+# Hours are written under the microsecond up to which they are final; this one stands for all.
+EVERYTHING = 2 ** 61
 
 PENDING_SCHEMA = "hour_start timestamp, followed_id bigint, n bigint, day date, batch_id bigint"
-PROGRESS_SCHEMA = "max_ingested timestamp, batch_id bigint"
 HOURS_SCHEMA = "hour_start timestamp, follows bigint, followed_accounts bigint, day date, batch_id bigint"
 LATE_SCHEMA = ("follower_id bigint, followed_id bigint, followed_at timestamp, "
                "ingested_at timestamp, batch_id bigint")
@@ -49,13 +44,11 @@ def _hour(ts) -> F.Column:
 
 
 def start(follows: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
-          late_after: dt.timedelta = LATE_AFTER,
-          arrival_slack: dt.timedelta = ARRIVAL_SLACK) -> StreamingQuery:
-    """Start counting follows per hour into ``out_dir``."""
+          late_after: dt.timedelta = LATE_AFTER) -> StreamingQuery:
+    """Start collecting follows per hour into ``out_dir``."""
     late_us = int(late_after.total_seconds() * 1_000_000)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         rows = batch.where(F.col("followed_at").isNotNull()).persist()
         is_late = (F.unix_micros("ingested_at") - F.unix_micros("followed_at")) > F.lit(late_us)
         write_batch_partition(rows.where(is_late), f"{out_dir}/late", batch_id)
@@ -64,63 +57,54 @@ def start(follows: DataFrame, out_dir: str, checkpoint: str, available_now: bool
                    .agg(F.count(F.lit(1)).alias("n"))
                    .withColumn("day", F.to_date("hour_start")))
         write_batch_partition(counted, f"{out_dir}/pending", batch_id, "day")
-        progress = batch.agg(F.max("ingested_at").alias("max_ingested"))
-        write_batch_partition(progress, f"{out_dir}/progress", batch_id)
         rows.unpersist()
-        watermark = _watermark(spark, out_dir, batch_id, late_after + arrival_slack)
-        if watermark is not None:
-            _emit(spark, out_dir, batch_id, watermark)
 
     return start_batches(follows, handle, checkpoint, "hourly_follows", available_now)
 
 
-def _watermark(spark: SparkSession, out_dir: str, batch_id: int, delay: dt.timedelta):
-    seen = (spark.read.schema(PROGRESS_SCHEMA).parquet(f"{out_dir}/progress")
-            .where(F.col("batch_id") <= batch_id).agg(F.max("max_ingested")).first()[0])
-    return None if seen is None else seen - delay
-
-
-def _emitted(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame:
-    """Hours emitted by other batches (a replayed batch's own earlier attempt does not count)."""
-    path = f"{out_dir}/hours"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], "hour_start timestamp")
-    return (spark.read.schema(HOURS_SCHEMA).parquet(path)
-            .where(F.col("batch_id") != batch_id).select("hour_start"))
-
+def emit(spark: SparkSession, out_dir: str, complete_until: dt.datetime | None = None,
+         late_after: dt.timedelta = LATE_AFTER) -> None:
+    """Write the hours that became final since the last call, reading only their days.
 
-def _emit(spark: SparkSession, out_dir: str, batch_id: int, watermark) -> None:
-    """Write every hour that ends at or below ``watermark`` and is not yet emitted."""
+    ``complete_until`` is a time before which every ingested row has been processed; it must
+    carry its time zone. A call that was interrupted is made good by the next one.
+    """
+    if not path_exists(spark, f"{out_dir}/pending"):
+        return
+    final_us = EVERYTHING
+    if complete_until is not None:
+        since = complete_until - late_after - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+        final_us = since // dt.timedelta(microseconds=1)
+    log = f"{out_dir}/emitted"
+    last = last_commit(spark, log)
+    if last == EVERYTHING:  # rows that came after all was said to be complete are counted in again
+        final_us = EVERYTHING
+    elif last is not None and last >= final_us:
+        return
     pending = spark.read.schema(PENDING_SCHEMA).parquet(f"{out_dir}/pending")
-    if watermark is not None:
-        # An hour is final when it ends at or before the watermark; the day
-        # bound lets the scan skip later partitions.
-        mark = F.lit(watermark).cast("timestamp")
-        pending = pending.where(
-            (F.col("batch_id") <= batch_id) & (F.col("day") <= F.to_date(mark))
-            & (F.col("hour_start") <= mark - F.expr("INTERVAL 1 HOUR")))
-    ready = pending.join(_emitted(spark, out_dir, batch_id), "hour_start", "left_anti")
-    hours = (ready.groupBy("hour_start").agg(
+    hour_end = F.unix_micros("hour_start") + F.lit(3_600_000_000)
+    if final_us != EVERYTHING:
+        pending = pending.where((hour_end <= final_us)
+                                & (F.col("day") <= F.to_date(F.timestamp_micros(F.lit(final_us)))))
+    before = last_commit_before(spark, log, final_us)
+    if before is not None:
+        pending = pending.where((hour_end > before)
+                                & (F.col("day") >= F.date_sub(F.to_date(F.timestamp_micros(F.lit(before))), 1)))
+    hours = (pending.groupBy("hour_start").agg(
         F.sum("n").cast("bigint").alias("follows"),
         F.count_distinct("followed_id").cast("bigint").alias("followed_accounts"))
         .withColumn("day", F.to_date("hour_start")))
-    write_batch_partition(hours, f"{out_dir}/hours", batch_id, "day")
-
-
-def flush(spark: SparkSession, out_dir: str) -> None:
-    """Emit every remaining hour, once the input is complete."""
-    if not path_exists(spark, f"{out_dir}/progress"):
-        return
-    _emit(spark, out_dir, FLUSH_BATCH, None)
+    write_batch_partition(hours, f"{out_dir}/hours", final_us, "day")
+    commit(spark, log, final_us)
 
 
 def read_hours(spark: SparkSession, out_dir: str) -> DataFrame:
     """Emitted hours: ``hour_start, follows, followed_accounts``."""
-    path = f"{out_dir}/hours"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], "hour_start timestamp, follows bigint, followed_accounts bigint")
-    return spark.read.schema(HOURS_SCHEMA).parquet(path).select(
-        "hour_start", "follows", "followed_accounts")
+    if not path_exists(spark, f"{out_dir}/emitted"):
+        return spark.createDataFrame([], HOURS_SCHEMA).drop("day", "batch_id")
+    finished = spark.read.schema(COMMIT_SCHEMA).parquet(f"{out_dir}/emitted").select("batch_id")
+    return (spark.read.schema(HOURS_SCHEMA).parquet(f"{out_dir}/hours")
+            .join(finished, "batch_id", "left_semi").select("hour_start", "follows", "followed_accounts"))
 
 
 def read_late(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -128,8 +112,9 @@ def read_late(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(LATE_SCHEMA).parquet(f"{out_dir}/late").drop("batch_id")
 
 
-def run(follows: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
-    """Drain the available input, flush the remaining hours and return the hourly table."""
+def run(follows: DataFrame, out_dir: str, checkpoint: str,
+        complete_until: dt.datetime | None = None) -> DataFrame:
+    """Process what has landed, emit the hours that are final and return the hourly table."""
     run_available(start(follows, out_dir, checkpoint))
-    flush(follows.sparkSession, out_dir)
+    emit(follows.sparkSession, out_dir, complete_until)
     return read_hours(follows.sparkSession, out_dir)

@@ -166,3 +166,10 @@ def test_degree_plot_laws(spark, data_root):
     orders = popularity.orders_graph_degree_plot(spark, tables).collect()
     edges = spark.read.parquet(os.path.join(tables, "orders.parquet")).count()
     assert sum(r["followers"] * r["users"] for r in orders) == edges
+
+
+def test_resumed_distances_beyond_the_not_reached_number(spark, tmp_path):
+    rows = [("f", 1, "5 99999998 false 6:"), ("f", 2, "6 99999999 false :")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    found = file_jobs.resume_traversal(lines, str(tmp_path / "out")).collect()
+    assert {r["node"]: r["distance"] for r in found} == {5: 99999998, 6: 99999999}

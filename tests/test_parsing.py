@@ -115,3 +115,19 @@ def test_read_text_lines_numbers_each_file(spark, tmp_path):
     parsed = {(r["line_no"], r["problem"]) for r in parse_edge_lines(read_text_lines(spark, str(folder)))
               .where("file_name like '%a.txt'").collect()}
     assert parsed == {(1, None), (2, None), (3, "blank"), (4, None)}
+
+
+def test_large_files_are_read_in_splits(spark, tmp_path):
+    from followgraph.sources.lines import read_text_lines
+
+    path = tmp_path / "edges"
+    path.write_text("".join(f"{i},{i + 1}\r\n" for i in range(20_000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        lines = read_text_lines(spark, str(path), numbered=False)
+        assert lines.rdd.getNumPartitions() > 1
+        rows = parse_edge_lines(lines).select("follower", "followed", "problem").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(map(tuple, rows)) == [(i, i + 1, None) for i in range(20_000)]

@@ -87,6 +87,21 @@ def test_hours_are_emitted_once(spark, tmp_path):
     assert len(rows) == len({r["hour_start"] for r in rows})
 
 
+def test_hours_wait_for_rows_that_land_days_late(spark, tmp_path):
+    landing, out, checkpoint = (str(tmp_path / name) for name in ("landing", "out", "checkpoint"))
+    utc = dt.timezone.utc
+    land(spark, landing, [(0, FILES[3]), (1, FILES[0])])  # the newest rows land first
+    stream = follows_stream(spark, f"{landing}/*")
+    first = hourly.run(stream, out, checkpoint, h(49.0).replace(tzinfo=utc)).collect()
+    assert [(r["hour_start"], r["follows"]) for r in first] == [(h(0), 3)]
+    land(spark, landing, [(2, [(8, 9, h(1.5), h(49.1)), *FILES[2]])])
+    hourly.run(stream, out, checkpoint, h(49.0).replace(tzinfo=utc))
+    got = {r["hour_start"]: r["follows"] for r in hourly.run(stream, out, checkpoint).collect()}
+    assert got == {h(0): 3, h(1): 2, h(2): 1, h(70): 1, h(71): 1, h(72): 1, h(150): 1, h(151): 1}
+    again = hourly.run(stream, out, checkpoint).collect()
+    assert len(again) == len(got)
+
+
 def bfs(edges, source):
     dist, frontier = {source: 0}, [source]
     while frontier:
