@@ -188,6 +188,16 @@ def test_held_out_accuracy(spark, data_root):
     assert good.agg(F.avg("right")).first()[0] > 0.93
 
 
+def test_toxicity_of_balanced_classes(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up texts, half of them with an insult.
+    texts = spark.range(400).select((F.col("id") % 2).cast("int").alias("toxic"), F.concat_ws(
+        " ", F.lit("this is"), F.when(F.col("id") % 2 == 1, "foolish"), F.concat(F.lit("w"), "id")).alias("text"))
+    scored = texts.select("toxic", toxicity.toxicity(spark, F.col("text"), toxicity.learn(texts)).alias("score"))
+    assert all((row.score >= 0.5) == (row.toxic == 1) for row in scored.collect())
+
+
 def test_near_lanes_counts_bits():
     rng = np.random.default_rng(7)
     block = rng.integers(0, 1 << 63, (5, 64), np.uint64)
