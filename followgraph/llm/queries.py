@@ -73,8 +73,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     if labels.count() <= BROADCAST_LABELS:
         labels = F.broadcast(labels)
     model = toxicity.learn(documents.select("doc_id", "text").join(labels, "doc_id"))
-    scored = documents.select("doc_id", held_out().alias("held_out"),
-                              toxicity.toxicity(spark, F.col("text"), model).alias("score"))
+    scored = toxicity.with_toxicity(documents.select("doc_id", held_out().alias("held_out"), "text"), model).drop("text")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

@@ -198,6 +198,26 @@ def test_toxicity_of_balanced_classes(spark):
     assert all((row.score >= 0.5) == (row.toxic == 1) for row in scored.collect())
 
 
+def test_toxicity_of_rare_expressions(spark):
+    # Made-up texts: an insult is one of 150 variants, each in far less than 1% of the toxic texts.
+    rng = random.Random(3)
+    filler = [f"w{i}" for i in range(50)]
+    rows = []
+    for i in range(4400):
+        words = rng.choices(filler, k=12)
+        if i % 2:
+            words[rng.randrange(12)] = f"insult{rng.randrange(150)}"
+        rows.append((i, " ".join(words), i % 2))
+    texts = spark.createDataFrame(rows, "doc_id int, text string, toxic int")
+    train, test = texts.where("doc_id < 4000"), texts.where("doc_id >= 4000")
+    sent, joined = toxicity.learn(train), toxicity.learn(train, broadcast_expressions=0)
+    assert joined.keys is None
+    scores = {r.doc_id: r for r in toxicity.with_toxicity(test, sent).collect()}
+    assert sum((r.score >= 0.5) == (r.toxic == 1) for r in scores.values()) > 0.9 * len(scores)
+    for row in toxicity.with_toxicity(test, joined).collect():
+        assert row.score == pytest.approx(scores[row.doc_id].score, abs=1e-6)
+
+
 def test_near_lanes_counts_bits():
     rng = np.random.default_rng(7)
     block = rng.integers(0, 1 << 63, (5, 64), np.uint64)
