@@ -1,9 +1,11 @@
 """Licence statements in documents, found by comparing passages with licence templates.
 
-A passage is a line, a paragraph (lines up to a blank one) or a whole text. Passages and
-templates are reduced to lower-cased words and compared by the Dice coefficient of their
-sets of word pairs. Two sets can only be alike enough if their sizes are, so each passage
-meets only the templates whose size lies within the bounds that follow from the threshold.
+A passage is a line, a sentence of a line, a run of paragraphs (lines up to a blank one) or
+a whole text. Passages and templates are reduced to lower-cased words and compared by the
+Dice coefficient of their sets of word pairs. Two sets can only be alike enough if their
+sizes are, so each passage meets only the templates whose size lies within the bounds that
+follow from the threshold. Runs of several paragraphs are only put together where the
+paragraphs share enough pairs with a template, and start and end with one that is like it.
 """
 
 from __future__ import annotations
@@ -17,6 +19,9 @@ from pyspark.sql import functions as F
 from followgraph.llm.text import terms
 from followgraph.session import saved
 
+PARAGRAPH_END = r"\n[ \t\r]*\n"
+SENTENCE_END = r"\n|(?<=[.!?])[ \t\r]+"
+
 
 def _with_pairs(df: DataFrame, text: str) -> DataFrame:
     """Add pairs, the hashes of the text's distinct neighbouring words, and n_pairs.
@@ -38,6 +43,34 @@ def known_templates(spark: SparkSession) -> DataFrame:
                                  "license string, template string")
 
 
+def _paragraph_runs(texts: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
+    """(id, passage) of all runs of two paragraphs or more that can be alike enough to a template."""
+    paragraphs = F.split("text", PARAGRAPH_END)
+    several = texts.where(F.size(paragraphs) > 1).withColumn("mark", F.xxhash64("text"))
+    by_pair = (known.select("template", "size", F.explode("template_pairs").alias("pair"))
+               .groupBy("pair").agg(F.collect_set(F.struct("template", "size")).alias("templates")))
+    shared = (_with_pairs(several.select("id", "mark", F.posexplode(paragraphs).alias("at", "paragraph")), "paragraph")
+              .select("id", "mark", "at", "n_pairs", F.explode("pairs").alias("pair"))
+              .join(F.broadcast(by_pair), "pair")
+              .select("id", "mark", "at", "n_pairs", F.explode("templates").alias("of"))
+              .groupBy("id", "mark", "of", "at").agg(F.count("*").alias("n"), F.first("n_pairs").alias("n_pairs")))
+    # Every paragraph brings its own shared pairs and at most one across the gap before it.
+    least = F.col("of.size") * threshold / (2 - threshold)
+    parts = (shared.groupBy("id", "mark", "of")
+             .agg(F.collect_list(F.struct("at", "n", "n_pairs")).alias("parts"), F.sum(F.col("n") + 1).alias("most"))
+             .where(F.col("most") >= least))
+    # An end with a smaller part of its pairs in the template only makes a run less alike.
+    ends = F.filter("parts", lambda part: part["n"] >= part["n_pairs"] * threshold / 2)["at"]
+    spans = (parts.withColumn("first", F.explode(ends)).withColumn("last", F.explode(ends))
+             .where("first < last")
+             .where(F.aggregate(F.filter("parts", lambda part: part["at"].between(F.col("first"), F.col("last"))),
+                                F.lit(0).cast("bigint"), lambda total, part: total + part["n"] + 1) >= least)
+             .select(F.col("id").alias("of_id"), "mark", "first", "last").distinct())
+    run = F.slice(paragraphs, F.col("first") + 1, F.col("last") - F.col("first") + 1)
+    return (several.join(spans, (several["mark"] == spans["mark"]) & several["id"].eqNullSafe(spans["of_id"]))
+            .select("id", F.array_join(run, "\n\n").alias("passage")))
+
+
 def scan_licenses(documents: DataFrame, templates: DataFrame, id_column: str = "doc_id",
                   text_column: str = "text", threshold: float = 0.8) -> DataFrame:
     """One row per document: its id and licenses, the list of those it states.
@@ -50,19 +83,21 @@ def scan_licenses(documents: DataFrame, templates: DataFrame, id_column: str = "
     columns are ignored.
     """
     ratio = (2 - threshold) / threshold  # two sets alike enough differ in size by no more than this
-    n = F.col("n_pairs")
-    sizes = F.sequence(F.greatest(F.floor(n / ratio), F.lit(1)).cast("int"), F.ceil(n * ratio).cast("int"))
-    by_size = saved(_with_pairs(templates.select("license", "template"), "template").where(n > 0)
-                    .select("license", F.col("pairs").alias("template_pairs"), F.explode(sizes).alias("n_pairs")),
-                    "license-templates")
+    known = saved(_with_pairs(templates.select("license", "template"), "template").where(F.col("n_pairs") > 0)
+                  .select("license", F.xxhash64("template").alias("template"), F.col("pairs").alias("template_pairs"),
+                          F.col("n_pairs").alias("size")).distinct().coalesce(1), "license-templates")
 
     text = F.coalesce(F.col(text_column), F.lit(""))
-    passages = F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, r"\n[ \t\r]*\n"), F.array(text)))
+    passages = F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, SENTENCE_END),
+                                         F.split(text, PARAGRAPH_END), F.array(text)))
     each = documents.select(F.col(id_column).alias("id"), F.explode(passages).alias("passage"))
-    found = (_with_pairs(each, "passage")
-             .join(by_size, "n_pairs")
-             .withColumn("score", 2 * F.size(F.array_intersect("pairs", "template_pairs"))
-                         / (F.size("pairs") + F.size("template_pairs")))
+    runs = _paragraph_runs(documents.select(F.col(id_column).alias("id"), text.alias("text")), known, threshold)
+    n, size = F.col("n_pairs"), F.col("size")
+    near = (size >= n / ratio) & (size <= n * ratio)
+    found = (_with_pairs(each.unionByName(runs), "passage")
+             .join(F.broadcast(known), near)
+             # Spark may test the score before the sizes, so it has to look at them itself.
+             .withColumn("score", F.when(near, 2 * F.size(F.array_intersect("pairs", "template_pairs")) / (n + size)))
              .where(F.col("score") >= threshold)
              .groupBy("id", "passage").agg(F.max(F.struct("score", "license")).alias("closest"))
              .groupBy("id", "closest.license").agg(F.max(F.struct("closest.score", "passage")).alias("best"))

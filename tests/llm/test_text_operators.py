@@ -10,6 +10,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from followgraph.llm import (
@@ -141,6 +142,17 @@ def test_licenses(spark):
         1: ["MIT"], 2: ["Apache-2.0"], **{i: [] for i in range(3, 3 + len(ODD))}}
 
 
+def test_licenses_inside_other_text(spark):
+    notice = license_scan.known_templates(spark).where("license = 'MIT'").orderBy(F.length("template").desc()).first().template
+    parts = re.sub(r" (?=The above copyright|THE SOFTWARE IS)", r"\n\n", notice)
+    assert parts.count("\n\n") == 2
+    code = "\n\n".join(f"value_{i} = compute(value_{i - 1}, {i})" for i in range(60))
+    texts = [f"{code}\n\n{parts}\n\n{code}", "A tool for maps. Released under the MIT License. Thanks to all.", code]
+    rows = license_scan.scan_licenses(table(spark, texts), license_scan.known_templates(spark)).collect()
+    found = {r.doc_id: [(entry.license, entry.passage) for entry in r.licenses] for r in rows}
+    assert found == {1: [("MIT", parts)], 2: [("MIT", "Released under the MIT License.")], 3: []}
+
+
 def test_tokens_match_the_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     known = Tokenizer.from_file(path)
@@ -165,8 +177,6 @@ def test_classifiers_without_anything_to_learn_from(spark):
 
 
 def test_held_out_accuracy(spark, data_root):
-    from pyspark.sql import functions as F
-
     tables = os.path.join(data_root, "sf0.01")
     documents = spark.read.parquet(f"{tables}/documents.parquet")
     labels = spark.read.parquet(f"{tables}/labels.parquet")
@@ -189,8 +199,6 @@ def test_held_out_accuracy(spark, data_root):
 
 
 def test_toxicity_of_balanced_classes(spark):
-    from pyspark.sql import functions as F
-
     # Made-up texts, half of them with an insult.
     texts = spark.range(400).select((F.col("id") % 2).cast("int").alias("toxic"), F.concat_ws(
         " ", F.lit("this is"), F.when(F.col("id") % 2 == 1, "foolish"), F.concat(F.lit("w"), "id")).alias("text"))
