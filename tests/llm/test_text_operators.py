@@ -153,6 +153,16 @@ def test_licenses_inside_other_text(spark):
     assert found == {1: [("MIT", parts)], 2: [("MIT", "Released under the MIT License.")], 3: []}
 
 
+def test_every_template_states_its_own_license(spark):
+    templates = license_scan.known_templates(spark)
+    known = [(row.license, row.template) for row in templates.collect()]
+    assert {"BSD-2-Clause", "BSD-3-Clause", "LGPL-2.1", "AGPL-3.0", "Unlicense", "CC-BY-ND-4.0"} <= {name for name, _ in known}
+    rows = license_scan.scan_licenses(table(spark, [text for _, text in known]), templates).collect()
+    for row in rows:
+        name, text = known[row.doc_id - 1]
+        assert (name, 1.0, text) in [tuple(entry) for entry in row.licenses]
+
+
 def test_tokens_match_the_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     known = Tokenizer.from_file(path)
