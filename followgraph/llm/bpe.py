@@ -84,6 +84,7 @@ class Vocabulary:
         self.automaton.make_automaton()
         # The longest token that begins every beginning of a token, and the next shorter one
         # to try instead of each token.
+        self.most = max(map(len, self.ids), default=0)  # characters of the longest token
         self.longest: dict[str, str | None] = {"": None}
         self.shorter: dict[str, str | None] = {}
         for text in sorted(self.ids, key=len):
@@ -139,7 +140,7 @@ class Vocabulary:
         word = (piece if piece.isascii() and piece.isprintable()
                 else "".join([self.symbols[byte] for byte in piece.encode()])) + WORD_END
         taken: list[str] = []
-        at, token = 0, self._longest(word)
+        at, token = 0, self._longest(word[:self.most])
         dead = set()  # a prefix has one segmentation, so a place that failed once always fails
         while True:
             while token is not None:
@@ -157,7 +158,7 @@ class Vocabulary:
             at = after
             if at == len(word):
                 return tuple(self.ids[token] for token in taken)
-            token = self._longest(word[at:])
+            token = self._longest(word[at:at + self.most])
 
     def encode(self, text: str) -> list[int]:
         """Token ids of a text; the strings of special tokens become those tokens."""

@@ -175,6 +175,14 @@ def test_tokens_match_the_library(spark):
         assert row.decoded == known.decode(ids, skip_special_tokens=False)
 
 
+def test_long_words_are_looked_up_in_slices(monkeypatch):
+    known = bpe.vocabulary(bpe.read_definition())
+    seen, look_up = [], known._longest
+    monkeypatch.setattr(known, "_longest", lambda rest: seen.append(len(rest)) or look_up(rest))
+    known.encode_piece("abcdefgh" * 500)
+    assert max(seen) <= max(map(len, known.ids))
+
+
 def test_classifiers_without_anything_to_learn_from(spark):
     empty = table(spark, ODD).selectExpr("doc_id", "text", "cast(null as string) lang", "cast(null as int) toxic")
     text = empty["text"]
