@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from followgraph.llm import (
     bpe, decontamination, exact_dedup, language_id, license_scan, near_dedup, quality,
-    substring_dedup, toxicity, url_filter,
+    substring_dedup, toxicity, url_filter, vector_search,
 )
 from followgraph.sources.tables import read_table
 
@@ -89,3 +89,9 @@ def document_tokens(spark: SparkSession, tables_dir: str, vocabulary_file: str |
     ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return tokens.select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"),
                          F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one, among all others."""
+    embeddings = read_table(spark, tables_dir, "embeddings")
+    return vector_search.nearest_neighbours(vector_search.build_index(embeddings), embeddings.where("vec_id % 100 = 0"))
