@@ -12,7 +12,7 @@ They can be had for all prefixes of a conversation of any length without holding
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 
 import pyarrow as pa
@@ -42,12 +42,13 @@ def numbered_turns(conversations: DataFrame) -> DataFrame:
     return numbered.select("conv_id", "depth", "role", "text")
 
 
-def prefix_trie(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+def prefix_trie(turns: DataFrame, conversations: DataFrame, band_levels: int = BAND) -> DataFrame:
     """One row per node of the trie.
 
     ``turns`` has conv_id, depth (from 1 without gaps), role and text; ``conversations`` has the
     distinct conv_id of all conversations, also of those without a turn. Without conversations
-    there are no nodes. Other columns are ignored.
+    there are no nodes. Other columns are ignored. Of longer conversations than ``band_levels``
+    turns, different shards take different levels.
 
     Columns: conv_id (smallest member), depth, parent_conv_id, n_convs (members), n_children,
     n_leaves (childless nodes in the subtree), saved_tokens (words of last texts that members
@@ -63,7 +64,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame) -> DataFrame:
                 .withColumnsRenamed(dict(zip(PARENT, NODE))))
     nodes = saved(same.join(above, PARENT, "left").join(children, NODE, "left"), "trie-families")
 
-    totals = _subtree_totals(paths, nodes)
+    totals = _subtree_totals(paths, nodes, band_levels)
     empty = F.sha2(F.lit(""), 256)
     return (nodes.join(totals, NODE).join(_end_digests(paths), NODE, "left")
             .select("conv_id", "depth", "parent_conv_id", "n_convs",
@@ -87,7 +88,7 @@ def _paths(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     return saved(passed.select("conv_id", "depth", "words", *NODE, *parents).unionByName(roots), "trie-paths")
 
 
-def _subtree_totals(paths: DataFrame, nodes: DataFrame) -> DataFrame:
+def _subtree_totals(paths: DataFrame, nodes: DataFrame, band_levels: int) -> DataFrame:
     """(a, b, n_leaves, saved_tokens) of every node's subtree.
 
     Each node's own figures lie with its smallest member; other members pass it with zeros.
@@ -96,13 +97,13 @@ def _subtree_totals(paths: DataFrame, nodes: DataFrame) -> DataFrame:
                        ((F.col("n_convs") - 1) * F.col("words")).alias("saved"))
     figures = ["leaves", "saved"]
     passed = saved(paths.join(own, ["conv_id", "depth"], "left").fillna(0, figures), "trie-figures")
-    band = F.expr(f"greatest(depth - 1, 0) div {BAND}")
+    band = F.expr(f"greatest(depth - 1, 0) div {band_levels}")
 
     # Conversations longer than a band: what lies below it counts at the band's last turn.
     lower = Window.partitionBy("conv_id").orderBy(F.desc("band"))
-    below = (passed.where(F.col("depth") > BAND).groupBy("conv_id", band.alias("band"))
+    below = (passed.where(F.col("depth") > band_levels).groupBy("conv_id", band.alias("band"))
              .agg(*[F.sum(name).alias(name) for name in figures])
-             .select("conv_id", (F.col("band") * BAND).alias("depth"),
+             .select("conv_id", (F.col("band") * band_levels).alias("depth"),
                      *[F.sum(name).over(lower).alias(f"below_{name}") for name in figures]))
     shards = shuffle_partitions(paths.sparkSession)
 
@@ -113,7 +114,7 @@ def _subtree_totals(paths: DataFrame, nodes: DataFrame) -> DataFrame:
         F.pmod(F.xxhash64("conv_id", band), F.lit(shards)).alias("shard"), "depth", *NODE, *PARENT,
         *map(with_below, figures))
     found = (rows.repartition(shards, "shard").sortWithinPartitions(F.desc("depth"), *NODE).drop("shard")
-             .mapInArrow(_send_up, "a bigint, b bigint, leaves bigint, saved bigint"))
+             .mapInArrow(_send_up(band_levels), "a bigint, b bigint, leaves bigint, saved bigint"))
     return found.groupBy(*NODE).agg(F.sum("leaves").alias("n_leaves"), F.sum("saved").alias("saved_tokens"))
 
 
@@ -133,11 +134,9 @@ def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatc
         yield pa.record_batch([*map(list, zip(*part))], schema)
 
 
-def _send_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _send_up(band_levels: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Subtree totals within a shard, whose rows come deepest first."""
-    queue = SpillQueue()
-
-    def totals() -> Iterator[tuple]:
+    def totals(batches: Iterator[pa.RecordBatch], queue: SpillQueue) -> Iterator[tuple]:
         for (depth, a, b, *parent), rows in groupby(_rows(batches), key=lambda row: row[:5]):
             leaves = saved_tokens = 0
             for row in rows:
@@ -146,10 +145,11 @@ def _send_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 leaves, saved_tokens = leaves + message[3], saved_tokens + message[4]
             yield a, b, leaves, saved_tokens
             # The first level of a lower band has its parents in another shard, which know of it.
-            if depth == 1 or depth > 1 and (depth - 1) % BAND:
+            if depth == 1 or depth > 1 and (depth - 1) % band_levels:
                 queue.push((1 - depth, *parent, leaves, saved_tokens))
 
-    yield from _batches(totals(), pa.schema([(name, pa.int64()) for name in ("a", "b", "leaves", "saved")]))
+    schema = pa.schema([(name, pa.int64()) for name in ("a", "b", "leaves", "saved")])
+    return lambda batches: _batches(totals(batches, SpillQueue()), schema)
 
 
 def _end_digests(paths: DataFrame) -> DataFrame:
