@@ -14,26 +14,27 @@ distances injects every saved distance at its own level; an incremental update
 injects the offers of new edges and uses the old distances as the ceiling, so
 only nodes whose distance falls are touched.
 
-Scale notes. Distinct edges are hash-partitioned by ``src`` and persisted
-once, so each level moves only the frontier to meet them: a small frontier is
-broadcast into the edge scan, a large one is shuffled onto the edges'
-partitioning. Every frontier is
-checkpointed to the shared checkpoint folder as soon as it is settled: each
-level's plan then reads earlier levels as plain leaves (no nested plans, no
-growing lineage), and an executor lost mid-search loses nothing already
-settled. Every few levels the settled frontiers are compacted into one
-checkpoint. A search takes as many levels as the largest distance, never a
-fixed round cap.
+Scale notes. Distinct edges are hash-partitioned by ``src``, sorted and
+persisted once. Every frontier is checkpointed to the shared checkpoint folder
+as soon as it is settled and keeps its partitioning by node there, so neither
+the edges nor the settled pairs ever move: a level shuffles only the new
+candidates (and, with keys, the frontier on its way to the edges). Earlier
+levels are plain leaves of a level's plan (no nested plans, no growing
+lineage), and an executor lost mid-search loses nothing already settled. Every
+few levels the settled frontiers are compacted into one checkpoint. A search
+takes as many levels as the largest distance, never a fixed round cap.
 """
 
 from __future__ import annotations
 
 import logging
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from followgraph.session import checkpoint_root, shuffle_partitions
@@ -68,23 +69,26 @@ def prepare_edges(edges: DataFrame, partitions: int | None = None) -> DataFrame:
     n = partitions or shuffle_partitions(spark)
     distinct = (edges.select(F.col("src").cast("bigint"), F.col("dst").cast("bigint"))
                 .where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-                .distinct())
-    degrees = distinct.groupBy("src").agg(F.count(F.lit(1)).alias("degree")).persist()
+                .distinct().persist(StorageLevel.MEMORY_AND_DISK))
     # Average edges per partition; a source above HOT_FACTOR times that is hot.
-    # At most n * HOT_FACTOR sources can be hot, so the table of hot sources
-    # has a proven size bound and is broadcast.
-    share = max(1.0, (degrees.agg(F.sum("degree")).first()[0] or 0) / n)
-    hot = (degrees.where(F.col("degree") > F.lit(share * HOT_FACTOR))
-           .select("src", F.ceil(F.col("degree") * SLICES / F.lit(share)).cast("int").alias("salts")))
-    salted = (distinct.join(F.broadcast(hot), "src", "left")
-              .withColumn("salts", F.coalesce("salts", F.lit(1)))
-              .withColumn("salt", F.pmod(F.xxhash64("dst"), F.col("salts")).cast("int")))
+    # At most n * HOT_FACTOR sources can be hot, so their table has a proven
+    # size bound and is broadcast.
+    share = max(1.0, distinct.count() / n)
+    hot = (distinct.groupBy("src").agg(F.count(F.lit(1)).alias("degree"))
+           .where(F.col("degree") > F.lit(share * HOT_FACTOR))
+           .select("src", F.ceil(F.col("degree") * SLICES / F.lit(share)).cast("int").alias("salts"))).collect()
+    if hot:
+        salts = F.broadcast(spark.createDataFrame(hot, "src bigint, salts int"))
+        salted = (distinct.join(salts, "src", "left").withColumn("salts", F.coalesce("salts", F.lit(1)))
+                  .withColumn("salt", F.pmod(F.xxhash64("dst"), F.col("salts")).cast("int")))
+    else:
+        salted = distinct.withColumns({"salts": F.lit(1), "salt": F.lit(0)})
     # Without hot sources the salt is a constant, which no join could match on.
-    keys = ["src"] if hot.isEmpty() else ["src", "salt"]
-    prepared = (salted.select("src", "dst", "salt", "salts")
-                .repartition(n, *keys).persist(StorageLevel.MEMORY_AND_DISK))
+    keys = ["src", "salt"] if hot else ["src"]
+    prepared = (salted.select("src", "dst", "salt", "salts").repartition(n, *keys)
+                .sortWithinPartitions(*keys).persist(StorageLevel.MEMORY_AND_DISK))
     prepared.count()
-    degrees.unpersist()
+    distinct.unpersist()
     return prepared
 
 
@@ -130,6 +134,31 @@ def graph_nodes(edges: DataFrame) -> DataFrame:
             .union(edges.select(F.col("dst").alias("node"))).distinct())
 
 
+@contextmanager
+def static_plans(spark: SparkSession) -> Iterator[None]:
+    """Plan without adaptive execution, so that checkpoints know how they are partitioned."""
+    name = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def unsettled(candidates: DataFrame, settled: list[DataFrame], pair: list[str],
+              ceiling: DataFrame | None, level: int) -> DataFrame:
+    """Distinct candidate pairs that aren't settled and lie below their ceiling."""
+    # Spark sees that the settled levels are partitioned alike only if all are known to have no NULL.
+    new = candidates.where(" AND ".join(f"{name} IS NOT NULL" for name in pair)).distinct()
+    if settled:
+        new = new.join(reduce(DataFrame.union, [df.select(*pair) for df in settled]), pair, "left_anti")
+    if ceiling is not None:
+        new = (new.join(ceiling, pair, "left")
+               .where(F.col("ceiling").isNull() | (F.col("ceiling") > level)).drop("ceiling"))
+    return new
+
+
 def leveled_search(edges: DataFrame, starts: DataFrame, keys: list[str] | None = None,
                    ceiling: DataFrame | None = None, max_hops: int | None = None) -> DataFrame:
     """Settle distances level by level; returns ``(*keys, node, distance)``.
@@ -154,10 +183,20 @@ def leveled_search(edges: DataFrame, starts: DataFrame, keys: list[str] | None =
     multi_level = last_start > level
     if multi_level:
         starts = starts.repartition(shuffle_partitions(starts.sparkSession), "distance").checkpoint()
-    if ceiling is not None:
-        ceiling = ceiling.select(*keys, "node", F.col("distance").alias("ceiling"))
-
     hot = hot_sources(edges)
+    with static_plans(edges.sparkSession):
+        if ceiling is not None:
+            ceiling = (ceiling.select(*keys, "node", F.col("distance").alias("ceiling"))
+                       .repartition(shuffle_partitions(edges.sparkSession), *pair).checkpoint())
+        settled = _settle(edges, starts, keys, hot, ceiling, max_hops, level, last_start)
+    return reduce(DataFrame.union, settled) if settled else _empty(starts, keys)
+
+
+def _settle(edges: DataFrame, starts: DataFrame, keys: list[str], hot: DataFrame | None,
+            ceiling: DataFrame | None, max_hops: int | None, level: int, last_start: int) -> list[DataFrame]:
+    """The levels of a search from ``level`` on, as checkpoints partitioned by pair."""
+    pair = keys + ["node"]
+    multi_level = last_start > level
     settled: list[DataFrame] = []    # checkpointed frontiers: plan leaves, never nested plans
     frontier: DataFrame | None = None
     while max_hops is None or level <= max_hops:
@@ -165,16 +204,10 @@ def leveled_search(edges: DataFrame, starts: DataFrame, keys: list[str] | None =
         if frontier is not None:
             parts.append(expand(frontier, edges, keys, hot))
         if level <= last_start:
-            parts.append(starts.where(F.col("distance") == level).select(*keys, "node"))
-        candidates = reduce(DataFrame.union, parts).distinct()
-        if settled:
-            seen = reduce(DataFrame.union, [df.select(*pair) for df in settled])
-            candidates = candidates.join(seen, pair, "left_anti")
-        if ceiling is not None:
-            candidates = (candidates.join(ceiling, pair, "left")
-                          .where(F.col("ceiling").isNull() | (F.col("ceiling") > level))
-                          .drop("ceiling"))
-        new = candidates.select(*keys, "node", F.lit(level).cast("bigint").alias("distance"))
+            parts.append(starts.where(F.col("distance") == level).select(*pair)
+                         .repartition(shuffle_partitions(edges.sparkSession), *pair))
+        new = unsettled(reduce(DataFrame.union, parts), settled, pair, ceiling, level).select(
+            *pair, F.lit(level).cast("bigint").alias("distance"))
         started = time.monotonic()
         # Write the frontier to the shared checkpoint folder: it becomes a plan
         # leaf, so the next level's plan does not embed this one, and a lost
@@ -195,9 +228,7 @@ def leveled_search(edges: DataFrame, starts: DataFrame, keys: list[str] | None =
         if len(settled) >= COMPACT_AT:
             # Fewer, larger leaves for the anti-join of later levels.
             settled = [reduce(DataFrame.union, settled).checkpoint(eager=True)]
-    if not settled:
-        return _empty(starts, keys)
-    return reduce(DataFrame.union, settled)
+    return settled
 
 
 def _empty(starts: DataFrame, keys: list[str]) -> DataFrame:
