@@ -77,21 +77,46 @@ def _two_integer_fields(lines: DataFrame, first: str, second: str,
     )
 
 
-def parse_edge_lines(lines: DataFrame) -> DataFrame:
+def _fields_with_text_id(lines: DataFrame) -> tuple[Column, Column, Column]:
+    """Number of fields, first and second field, unchanged but for a carriage return that ends the line."""
+    fields = split_all(F.regexp_replace("line", r"\r\z", ""), ",")
+    return F.size(fields), F.get(fields, F.lit(0)), F.get(fields, F.lit(1))
+
+
+def parse_edge_lines(lines: DataFrame, id_type: str = "bigint") -> DataFrame:
     """Edge lines to ``follower``, ``followed`` and ``problem``.
 
     Problems, first failing check wins: ``blank``, ``too_few_fields``,
     ``bad_follower``, ``bad_followed``. Fields after the second are ignored.
+
+    With ``id_type="string"`` ids are any text but white space, kept exactly as
+    written: ``7``, ``07`` and `` 7`` are three accounts.
     """
+    if id_type == "string":
+        size, follower, followed = _fields_with_text_id(lines)
+        problem = _first_problem([
+            (is_blank("line"), "blank"), (size < 2, "too_few_fields"),
+            (is_blank(follower), "bad_follower"), (is_blank(followed), "bad_followed")])
+        valid = problem.isNull()
+        return lines.select("*", F.when(valid, follower).alias("follower"),
+                            F.when(valid, followed).alias("followed"), problem.alias("problem"))
     return _two_integer_fields(lines, "follower", "followed", "bad_follower", "bad_followed")
 
 
-def parse_count_lines(lines: DataFrame) -> DataFrame:
+def parse_count_lines(lines: DataFrame, id_type: str = "bigint") -> DataFrame:
     """Count lines to ``user_id``, ``followers`` and ``problem``.
 
     Problems: ``blank``, ``too_few_fields``, ``bad_user``, ``bad_count``.
-    Negative counts are valid values.
+    Negative counts are valid values. ``id_type`` is that of `parse_edge_lines`.
     """
+    if id_type == "string":
+        size, user, count = _fields_with_text_id(lines)
+        problem = _first_problem([
+            (is_blank("line"), "blank"), (size < 2, "too_few_fields"),
+            (is_blank(user), "bad_user"), (trimmed_long(count).isNull(), "bad_count")])
+        valid = problem.isNull()
+        return lines.select("*", F.when(valid, user).alias("user_id"),
+                            F.when(valid, trimmed_long(count)).alias("followers"), problem.alias("problem"))
     return _two_integer_fields(lines, "user_id", "followers", "bad_user", "bad_count")
 
 
