@@ -14,8 +14,7 @@ import gc
 import json
 import os
 import unicodedata
-from array import array
-from collections.abc import Callable
+from collections.abc import Iterable, Sequence
 from functools import lru_cache
 from itertools import chain
 
@@ -32,7 +31,7 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\
 SPACES = regex.compile(r"\p{White_Space}+")
 CONTROLS = regex.compile("[\x1c-\x1f]")
 WORD_END = "\n"  # stands for the end-of-word suffix; no byte-level symbol is a line feed
-CACHED_WORDS = 100_000
+PART_BYTES = 1 << 24  # text whose words are gathered at once
 
 
 def byte_symbols() -> list[str]:
@@ -42,22 +41,6 @@ def byte_symbols() -> list[str]:
     return [chr(byte if byte in own else next(rest)) for byte in range(256)]
 
 
-class WordCache(dict):
-    """Token ids of recent words; when it is full, words that aren't used again are forgotten."""
-
-    def __init__(self, encode: Callable[[str], tuple[int, ...]], most: int):
-        super().__init__()
-        self.encode, self.most, self.older = encode, most, {}
-
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        if len(self) >= self.most:
-            self.older = dict(self)
-            self.clear()
-        found = self.older.get(word)
-        self[word] = found = self.encode(word) if found is None else found
-        return found
-
-
 class Vocabulary:
     """Token ids, the pairs they are merged from, and the automaton that finds them."""
 
@@ -93,8 +76,6 @@ class Vocabulary:
                     self.longest[text[:n]] = text[:n] if text[:n] in self.ids else self.longest[text[:n - 1]]
             self.shorter[text] = self.longest[text[:-1]]
         self.compatible = lru_cache(1 << 18)(self._compatible)
-        self.pieces = WordCache(self.encode_piece, CACHED_WORDS)
-        self.words = WordCache(self.encode_word, CACHED_WORDS)
         longest_first = sorted(self.special, key=len, reverse=True)
         self.special_strings = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")")
 
@@ -125,56 +106,90 @@ class Vocabulary:
                 # equal ranks the border's is applied before it.
                 until, right = b + 1, self.parts[right][0]
 
-    def _longest(self, rest: str) -> str | None:
-        """The longest token that ``rest`` begins with."""
-        return self.longest[rest[:self.automaton.longest_prefix(rest)]]
-
-    def encode_word(self, word: str) -> tuple[int, ...]:
-        """Token ids of a lower-cased word with its punctuation."""
-        if word.isascii() and word.isalpha():
-            return self.encode_piece(word)
-        return tuple(number for piece in PIECES.findall(word) for number in self.pieces[piece])
-
     def encode_piece(self, piece: str) -> tuple[int, ...]:
+        """Token ids of a run of letters, a digit or a run of other characters that ends a word or not."""
         # Printable ASCII characters are their own symbols.
         word = (piece if piece.isascii() and piece.isprintable()
                 else "".join([self.symbols[byte] for byte in piece.encode()])) + WORD_END
+        prefix, longest, shorter, compatible, most = (
+            self.automaton.longest_prefix, self.longest, self.shorter, self.compatible, self.most)
         taken: list[str] = []
-        at, token = 0, self._longest(word[:self.most])
-        dead = set()  # a prefix has one segmentation, so a place that failed once always fails
-        while True:
-            while token is not None:
-                after = at + len(token)
-                if after not in dead and (not taken or self.compatible(taken[-1], token)):
-                    break
-                token = self.shorter[token]
-            if token is None:
+        dead: set[int] = set()  # a prefix has one segmentation, so a place that failed once always fails
+        at, before, end = 0, None, len(word)
+        while at < end:
+            rest = word[at:at + most]
+            token = longest[rest[:prefix(rest)]]
+            while token is None or before is not None and not compatible(before, token) or (
+                    dead and at + len(token) in dead):
+                if token is not None:
+                    token = shorter[token]
+                    continue
                 dead.add(at)
-                token = taken.pop()
-                at -= len(token)
-                token = self.shorter[token]
-                continue
+                last = taken.pop()
+                at -= len(last)
+                before = taken[-1] if taken else None
+                token = shorter[last]
             taken.append(token)
-            at = after
-            if at == len(word):
-                return tuple(self.ids[token] for token in taken)
-            token = self._longest(word[at:at + self.most])
-
-    def encode(self, text: str) -> list[int]:
-        """Token ids of a text; the strings of special tokens become those tokens."""
-        numbers: list[int] = []
-        for part in self.special_strings.split(text):
-            if part in self.special:
-                numbers.append(self.special[part])
-                continue
-            if not part.isascii():
-                # Each character is lowered by itself, so a final sigma has no form of its own.
-                part = unicodedata.normalize("NFC", part).replace("\u03a3", "\u03c3")
-            lower = part.lower()
-            # str.split also splits at these four characters, which are not white space here.
-            words = SPACES.split(lower) if CONTROLS.search(lower) else lower.split()
-            numbers.extend(chain.from_iterable(map(self.words.__getitem__, words)))
-        return numbers
+            at += len(token)
+            before = token
+        ids = self.ids
+        return tuple([ids[token] for token in taken])
+
+    def split(self, text: str) -> list[str]:
+        """The lower-cased words of a text. A special token is a word of its own, after a line feed."""
+        if not any(special in text for special in self.special):
+            return self._lower_words(text)
+        return [word for part in self.special_strings.split(text)
+                for word in ([WORD_END + part] if part in self.special else self._lower_words(part))]
+
+    def _lower_words(self, text: str) -> list[str]:
+        if not text.isascii():
+            # Each character is lowered by itself, so a final sigma has no form of its own.
+            text = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3")
+        lower = text.lower()
+        # str.split also splits at these four characters, which are not white space here.
+        return [word for word in SPACES.split(lower) if word] if CONTROLS.search(lower) else lower.split()
+
+    def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts one after another, and the offsets at which each text begins.
+
+        Different words are cut into pieces once, different pieces are encoded once, and their
+        ids are copied to all places.
+        """
+        words, pieces = Places(), Places()
+        word_at, texts_end = _numbered(map(self.split, texts), words)
+        piece_at, words_end = _numbered(
+            ((word,) if word.isalpha() and word.isascii() or word[0] == WORD_END else PIECES.findall(word)
+             for word in words), pieces)
+        found = [(self.special[piece[1:]],) if piece[0] == WORD_END else self.encode_piece(piece) for piece in pieces]
+        pieces_end = np.concatenate(([0], np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))))
+        ids = np.fromiter(chain.from_iterable(found), np.int32, pieces_end[-1])
+        ids, words_end = _copied(ids, pieces_end, piece_at, words_end)
+        return _copied(ids, words_end, word_at, texts_end)
+
+
+class Places(dict):
+    """Numbers its keys from 0 in the order in which they are first asked for."""
+
+    def __missing__(self, key: str) -> int:
+        self[key] = place = len(self)
+        return place
+
+
+def _numbered(lists: Iterable[Sequence[str]], places: Places) -> tuple[np.ndarray, np.ndarray]:
+    """The number of every item of the lists one after another, and the offsets of the lists."""
+    lists = list(lists)
+    ends = np.concatenate(([0], np.cumsum(np.fromiter(map(len, lists), np.int64, len(lists)))))
+    return np.fromiter(map(places.__getitem__, chain.from_iterable(lists)), np.int32, ends[-1]), ends
+
+
+def _copied(values: np.ndarray, ends: np.ndarray, at: np.ndarray, lists_end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Replace each number in ``at`` by the run of values it stands for; the offsets of the lists move along."""
+    counts = np.diff(ends)[at]
+    after = np.concatenate(([0], np.cumsum(counts)))
+    source = np.repeat(ends[at] - after[:-1], counts)
+    source += np.arange(after[-1])
+    return values[source], after[lists_end]
 
 
 @lru_cache(1)
@@ -198,11 +213,12 @@ def encode(spark: SparkSession, text: Column, definition: str) -> Column:
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def token_ids(texts: pa.Array) -> pa.Array:
         known = vocabulary(shared.value)
-        offsets, values = [0], array("i")
-        for text in texts:
-            values.extend(known.encode(text.as_py() or ""))
-            offsets.append(len(values))
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.asarray(values, np.int32)))
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        parts = np.split(np.arange(len(texts)), np.flatnonzero(np.diff(sizes // PART_BYTES)) + 1)
+        found = [known.encode([text or "" for text in texts.take(pa.array(part)).to_pylist()]) for part in parts]
+        lengths = np.concatenate([np.diff(offsets) for _, offsets in found])
+        offsets = np.concatenate(([0], np.cumsum(lengths)))
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([ids for ids, _ in found])))
 
     return token_ids(text)
 
