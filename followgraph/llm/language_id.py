@@ -13,6 +13,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from pyspark.sql import types as T
 WORD = re.compile(r"[^\W\d_]+")
 GROUPS = (4, 3, 2, 1)
 UNKNOWN = "und"
-CACHED_WORDS = 100_000
+CACHED_WORDS = 50_000
 
 
 def letter_groups(word: str, length: int) -> list[str]:
@@ -30,27 +31,40 @@ def letter_groups(word: str, length: int) -> list[str]:
     return [marked[i:i + length] for i in range(len(marked) - length + 1)]
 
 
+def found_words(text: str) -> list[str]:
+    """The lower-cased runs of letters. Numerals such as "Ⅷ" and "½" are no letters."""
+    words = WORD.findall(text.lower())
+    if text.isascii():
+        return words
+    return [part for word in words for part in (
+        [word] if word.isalpha() else "".join([c if c.isalpha() else " " for c in word]).split())]
+
+
 @dataclass
 class LanguageModel:
-    """Log frequencies by kind (0 for words, else the length of a letter group) and language."""
+    """Log frequencies of words (kind 0) and of letter groups (kind: their length).
+
+    ``places`` has the row of ``scores`` of every known one; a row has a column per language.
+    """
 
     languages: list[str]
-    scores: dict[int, dict[str, tuple[float, ...]]]
-    cache: dict[str, tuple[float, ...] | None] = field(default_factory=dict)
+    places: dict[int, dict[str, int]]
+    scores: np.ndarray
+    cache: dict[str, list[float] | None] = field(default_factory=dict)
 
-    def word_scores(self, word: str) -> tuple[float, ...] | None:
-        if word in self.scores[0]:
-            return self.scores[0][word]
+    def word_scores(self, word: str) -> list[float] | None:
+        if word in self.places[0]:
+            return self.scores[self.places[0][word]].tolist()
         for length in GROUPS:
-            table = self.scores[length]
-            known = [table[group] for group in letter_groups(word, length) if group in table]
+            places = self.places[length]
+            known = [places[group] for group in letter_groups(word, length) if group in places]
             if known:
-                return tuple(sum(column) / len(known) for column in zip(*known))
+                return self.scores[known].mean(axis=0).tolist()
         return None
 
     def predict(self, text: str) -> tuple[str, float]:
         """The likeliest language and its posterior probability; ``und`` and 0 without a letter."""
-        counts = Counter(WORD.findall(text.lower()))
+        counts = Counter(found_words(text))
         if not counts or not self.languages:
             return UNKNOWN, 0.0
         totals = [0.0] * len(self.languages)
@@ -70,7 +84,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words: Counter = Counter()
         for text, language in zip(batch["text"].to_pylist(), batch["language"].to_pylist()):
-            words.update((language, word) for word in WORD.findall(text.lower()))
+            words.update((language, word) for word in found_words(text))
         counts: Counter = Counter()
         for (language, word), times in words.items():
             counts[language, 0, word] = times
@@ -96,7 +110,7 @@ def learn(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "te
     sizes = {row.language: row["count"] for row in rows.groupBy("language").count().collect()}
     languages = sorted(sizes)
     if not languages:
-        return LanguageModel([], {kind: {} for kind in (0, *GROUPS)})
+        return LanguageModel([], {}, np.zeros((0, 0), np.float32))
     share = F.create_map(*[F.lit(x) for name in languages for x in (name, texts_per_language / sizes[name])])
     place = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30)
     counted = (rows.where(place < share[F.col("language")]).select("language", "text")
@@ -109,12 +123,14 @@ def learn(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "te
     for kind, gram, found in zip(*(counted[name].to_pylist() for name in ("kind", "gram", "by_language"))):
         times = dict(found)
         counts[kind][gram] = [times.get(language, 0) for language in languages]
-    scores = {}
+    places: dict[int, dict[str, int]] = {}
+    scores, first = [], 0
     for kind, table in counts.items():
-        totals = [sum(column) + len(table) / 2 for column in zip(*table.values())]
-        scores[kind] = {gram: tuple(math.log((n + 0.5) / total) for n, total in zip(times, totals))
-                        for gram, times in table.items()}
-    return LanguageModel(languages, scores)
+        times = np.array(list(table.values()), np.float64).reshape(-1, len(languages))
+        scores.append(np.log((times + 0.5) / (times.sum(axis=0) + len(table) / 2)).astype(np.float32))
+        places[kind] = {gram: first + row for row, gram in enumerate(table)}
+        first += len(table)
+    return LanguageModel(languages, places, np.concatenate(scores))
 
 
 def language_of(spark: SparkSession, text: Column, model: LanguageModel) -> Column:

@@ -252,3 +252,10 @@ def test_near_lanes_counts_bits():
     near = near_dedup.near_lanes(block)
     expected = np.bitwise_count(block[:, :, None] ^ block[:, None, :]) <= 2
     assert (((near[:, :, None] >> np.arange(64, dtype=np.uint64)) & np.uint64(1)).astype(bool) == expected).all()
+
+
+def test_numerals_are_no_letters():
+    model = language_id.LanguageModel(["en"], {kind: {} for kind in (0, *language_id.GROUPS)}, np.zeros((0, 1), np.float32))
+    for text in ["½ ² ①", "Ⅷ", "12", "_", ""]:
+        assert model.predict(text) == (language_id.UNKNOWN, 0.0)
+    assert model.predict("ⅷ a")[0] == "en"
