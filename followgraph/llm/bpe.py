@@ -16,7 +16,7 @@ import os
 import unicodedata
 from collections.abc import Iterable, Sequence
 from functools import lru_cache
-from itertools import chain
+from itertools import batched, chain
 
 import ahocorasick
 import numpy as np
@@ -32,6 +32,7 @@ SPACES = regex.compile(r"\p{White_Space}+")
 CONTROLS = regex.compile("[\x1c-\x1f]")
 WORD_END = "\n"  # stands for the end-of-word suffix; no byte-level symbol is a line feed
 PART_BYTES = 1 << 24  # text whose words are gathered at once
+LISTS_AT_ONCE = 200
 
 
 def byte_symbols() -> list[str]:
@@ -178,9 +179,11 @@ class Places(dict):
 
 def _numbered(lists: Iterable[Sequence[str]], places: Places) -> tuple[np.ndarray, np.ndarray]:
     """The number of every item of the lists one after another, and the offsets of the lists."""
-    lists = list(lists)
-    ends = np.concatenate(([0], np.cumsum(np.fromiter(map(len, lists), np.int64, len(lists)))))
-    return np.fromiter(map(places.__getitem__, chain.from_iterable(lists)), np.int32, ends[-1]), ends
+    numbers, sizes = [np.zeros(0, np.int32)], []
+    for part in batched(lists, LISTS_AT_ONCE):  # their strings take far more memory than the numbers
+        sizes.extend(map(len, part))
+        numbers.append(np.fromiter(map(places.__getitem__, chain.from_iterable(part)), np.int32))
+    return np.concatenate(numbers), np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
 
 
 def _copied(values: np.ndarray, ends: np.ndarray, at: np.ndarray, lists_end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
