@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import types as T
 WORD = re.compile(r"[^\W\d_]+")
 GROUPS = (4, 3, 2, 1)
 UNKNOWN = "und"
-CACHED_WORDS = 50_000
+CACHED_WORDS = 100_000
 
 
 def letter_groups(word: str, length: int) -> list[str]:
@@ -44,22 +45,25 @@ def found_words(text: str) -> list[str]:
 class LanguageModel:
     """Log frequencies of words (kind 0) and of letter groups (kind: their length).
 
-    ``places`` has the row of ``scores`` of every known one; a row has a column per language.
+    ``scores`` has a figure per language for every known one, one after another, and ``places``
+    says where they begin.
     """
 
     languages: list[str]
     places: dict[int, dict[str, int]]
-    scores: np.ndarray
-    cache: dict[str, list[float] | None] = field(default_factory=dict)
+    scores: array
+    cache: dict[str, Sequence[float] | None] = field(default_factory=dict)
 
-    def word_scores(self, word: str) -> list[float] | None:
+    def word_scores(self, word: str) -> Sequence[float] | None:
+        size, scores = len(self.languages), self.scores
         if word in self.places[0]:
-            return self.scores[self.places[0][word]].tolist()
+            at = self.places[0][word]
+            return scores[at:at + size]
         for length in GROUPS:
             places = self.places[length]
             known = [places[group] for group in letter_groups(word, length) if group in places]
             if known:
-                return self.scores[known].mean(axis=0).tolist()
+                return array("f", [sum(column) / len(known) for column in zip(*[scores[at:at + size] for at in known])])
         return None
 
     def predict(self, text: str) -> tuple[str, float]:
@@ -110,7 +114,7 @@ def learn(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "te
     sizes = {row.language: row["count"] for row in rows.groupBy("language").count().collect()}
     languages = sorted(sizes)
     if not languages:
-        return LanguageModel([], {}, np.zeros((0, 0), np.float32))
+        return LanguageModel([], {}, array("f"))
     share = F.create_map(*[F.lit(x) for name in languages for x in (name, texts_per_language / sizes[name])])
     place = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30)
     counted = (rows.where(place < share[F.col("language")]).select("language", "text")
@@ -128,9 +132,9 @@ def learn(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "te
     for kind, table in counts.items():
         times = np.array(list(table.values()), np.float64).reshape(-1, len(languages))
         scores.append(np.log((times + 0.5) / (times.sum(axis=0) + len(table) / 2)).astype(np.float32))
-        places[kind] = {gram: first + row for row, gram in enumerate(table)}
-        first += len(table)
-    return LanguageModel(languages, places, np.concatenate(scores))
+        places[kind] = {gram: first + row * len(languages) for row, gram in enumerate(table)}
+        first += times.size
+    return LanguageModel(languages, places, array("f", np.concatenate(scores).tobytes()))
 
 
 def language_of(spark: SparkSession, text: Column, model: LanguageModel) -> Column:

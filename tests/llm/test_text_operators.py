@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+from array import array
 from itertools import combinations
 
 import numpy as np
@@ -177,8 +178,14 @@ def test_tokens_match_the_library(spark):
 
 def test_long_words_are_looked_up_in_slices(monkeypatch):
     known = bpe.vocabulary(bpe.read_definition())
-    seen, look_up = [], known._longest
-    monkeypatch.setattr(known, "_longest", lambda rest: seen.append(len(rest)) or look_up(rest))
+    seen, automaton = [], known.automaton
+
+    class Watched:
+        def longest_prefix(self, rest: str) -> int:
+            seen.append(len(rest))
+            return automaton.longest_prefix(rest)
+
+    monkeypatch.setattr(known, "automaton", Watched())
     known.encode_piece("abcdefgh" * 500)
     assert max(seen) <= max(map(len, known.ids))
 
@@ -255,7 +262,7 @@ def test_near_lanes_counts_bits():
 
 
 def test_numerals_are_no_letters():
-    model = language_id.LanguageModel(["en"], {kind: {} for kind in (0, *language_id.GROUPS)}, np.zeros((0, 1), np.float32))
+    model = language_id.LanguageModel(["en"], {kind: {} for kind in (0, *language_id.GROUPS)}, array("f"))
     for text in ["½ ² ①", "Ⅷ", "12", "_", ""]:
         assert model.predict(text) == (language_id.UNKNOWN, 0.0)
     assert model.predict("ⅷ a")[0] == "en"
