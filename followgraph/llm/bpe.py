@@ -31,7 +31,7 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\
 SPACES = regex.compile(r"\p{White_Space}+")
 CONTROLS = regex.compile("[\x1c-\x1f]")
 WORD_END = "\n"  # stands for the end-of-word suffix; no byte-level symbol is a line feed
-PART_BYTES = 1 << 24  # text whose words are gathered at once
+PART_BYTES = 1 << 23  # text whose words are gathered at once
 LISTS_AT_ONCE = 200
 
 
@@ -219,6 +219,9 @@ def encode(spark: SparkSession, text: Column, definition: str) -> Column:
         sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
         parts = np.split(np.arange(len(texts)), np.flatnonzero(np.diff(sizes // PART_BYTES)) + 1)
         found = [known.encode([text or "" for text in texts.take(pa.array(part)).to_pylist()]) for part in parts]
+        # The process goes on to serve other jobs, which need the memory.
+        known.compatible.cache_clear()
+        pa.default_memory_pool().release_unused()
         lengths = np.concatenate([np.diff(offsets) for _, offsets in found])
         offsets = np.concatenate(([0], np.cumsum(lengths)))
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([ids for ids, _ in found])))
