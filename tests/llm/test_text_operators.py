@@ -164,6 +164,45 @@ def test_every_template_states_its_own_license(spark):
         assert (name, 1.0, text) in [tuple(entry) for entry in row.licenses]
 
 
+def test_licenses_against_every_run_of_lines(spark):
+    # Made-up notices and texts of few words, so that many passages are nearly alike.
+    rng = random.Random(8)
+    words = [f"word{i}" for i in range(60)]
+    notices = [" ".join(rng.sample(words, n)) for n in (4, 9, 20, 35)]
+    texts = []
+    for _ in range(60):
+        lines = [" ".join(rng.choices(words, k=rng.randrange(1, 9))) for _ in range(4)]
+        told = rng.choice(notices).split()
+        if rng.random() < 0.5:
+            told[rng.randrange(len(told))] = "other"
+        lines[2:2] = [" ".join(told[i:i + 7]) for i in range(0, len(told), 7)]
+        texts.append("\n".join(lines))
+    templates = spark.createDataFrame([(f"L{i}", text) for i, text in enumerate(notices)], "license string, template string")
+
+    def pairs(text):
+        found = text.split()
+        return set(zip(found, found[1:]))
+
+    def best(text, notice):
+        lines = text.split("\n")
+        runs = ["\n".join(lines[a:b]) for a in range(len(lines)) for b in range(a + 1, len(lines) + 1)]
+        return max(2 * len(pairs(run) & pairs(notice)) / (len(pairs(run)) + len(pairs(notice))) for run in runs)
+
+    for row in license_scan.scan_licenses(table(spark, texts), templates).collect():
+        scores = {f"L{i}": best(texts[row.doc_id - 1], notice) for i, notice in enumerate(notices)}
+        assert {e.license: pytest.approx(e.score) for e in row.licenses} == {k: s for k, s in scores.items() if s >= 0.8}
+
+
+def test_a_file_of_many_notices(spark):
+    known = license_scan.known_templates(spark)
+    full = {r.license: r.template for r in known.where("license IN ('MIT', 'ISC', 'BSD-3-Clause')").orderBy(F.length("template")).collect()}
+    notices = [re.sub(r"\. ", ".\n\n", full[("MIT", "ISC", "BSD-3-Clause")[i % 3]]) for i in range(400)]
+    text = "\n\n".join(f"Package number{i}\n\n{notice}" for i, notice in enumerate(notices))
+    row = license_scan.scan_licenses(table(spark, [text]), known).first()
+    assert [entry.license for entry in row.licenses] == ["BSD-3-Clause", "ISC", "MIT"]
+    assert all(entry.score > 0.99 and len(entry.passage) < 3000 for entry in row.licenses)
+
+
 def test_tokens_match_the_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     known = Tokenizer.from_file(path)
