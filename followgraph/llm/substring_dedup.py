@@ -87,32 +87,36 @@ def _kept_stretches(n_words: pa.Array, cuts: pa.Array) -> pa.Array:
 
 
 def repeated_windows(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(id, first, windows): windows of 50 words from word ``first`` on that a smaller id also has."""
-    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id IS NOT NULL")
-    runs = saved(texts.select("id", F.explode(_runs(hashes(words(F.col("text"))))).alias("run"))
-                 .select("id", "run.*"), "window-runs")
+    """(id, mark, first, windows): windows of 50 words from word ``first`` on that a smaller id also has.
+
+    ``mark`` is the hash of the text, which tells rows that repeat an id apart.
+    """
+    texts = documents.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("mark"),
+                             F.col(text_column).alias("text")).where("id IS NOT NULL")
+    runs = saved(texts.select("id", "mark", F.explode(_runs(hashes(words(F.col("text"))))).alias("run"))
+                 .select("id", "mark", "run.*"), "window-runs")
     shared = runs.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     spots = (runs.join(shared, "anchor", "left_semi")
-             .groupBy("id").agg(F.collect_set(F.struct("anchor", "first", "windows")).alias("spots")))
+             .groupBy("id", "mark").agg(F.collect_set(F.struct("anchor", "first", "windows")).alias("spots")))
     stretch = F.array_join(F.slice("tokens", F.col("spot.first") + 1, F.col("spot.windows") + WINDOW - 1), " ")
-    stretches = saved(texts.join(spots, "id").select("id", words(F.col("text")).alias("tokens"), "spots")
-                      .select("id", "tokens", F.explode("spots").alias("spot"))
-                      .select("id", "spot.*", stretch.alias("stretch"))
-                      .withColumn("mark", F.unhex(F.md5("stretch"))), "shared-stretches")
+    stretches = saved(texts.join(spots, ["id", "mark"]).select("id", "mark", words(F.col("text")).alias("tokens"), "spots")
+                      .select("id", "mark", "tokens", F.explode("spots").alias("spot"))
+                      .select("id", "mark", "spot.*", stretch.alias("stretch"))
+                      .withColumn("digest", F.unhex(F.md5("stretch"))), "shared-stretches")
 
-    owners = saved(stretches.groupBy("anchor", "mark").agg(F.min("id").alias("owner")), "stretch-owners")
-    copies = stretches.join(owners, ["anchor", "mark"]).where("id > owner").select("id", "first", "windows")
+    owners = saved(stretches.groupBy("anchor", "digest").agg(F.min("id").alias("owner")), "stretch-owners")
+    copies = stretches.join(owners, ["anchor", "digest"]).where("id > owner").select("id", "mark", "first", "windows")
 
     different = owners.groupBy("anchor").count().where("count > 1")
     own = (stretches.join(owners.join(different, "anchor", "left_semi").withColumnRenamed("owner", "id"),
-                          ["anchor", "mark", "id"])
-           .select("id", "first", "windows", F.split("stretch", " ").alias("tokens")))
-    each = saved(own.select("id", "first", F.posexplode(F.transform(
+                          ["anchor", "digest", "id"])
+           .select("id", "mark", "first", "windows", F.split("stretch", " ").alias("tokens")))
+    each = saved(own.select("id", "mark", "first", F.posexplode(F.transform(
         F.sequence(F.lit(1), F.size("tokens") - WINDOW + 1),
         lambda i: F.unhex(F.md5(F.array_join(F.slice("tokens", i, WINDOW), " ")))))), "shared-windows")
     lowest = each.groupBy("col").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     parts = each.join(lowest, "col").where("id > low").select(
-        "id", (F.col("first") + F.col("pos")).alias("first"), F.lit(1).alias("windows"))
+        "id", "mark", (F.col("first") + F.col("pos")).alias("first"), F.lit(1).alias("windows"))
     return copies.union(parts)
 
 
@@ -123,13 +127,13 @@ def drop_repeated_passages(documents: DataFrame, id_column: str = "doc_id", text
     consecutive words that covers it also starts anywhere in a document of a smaller id;
     windows are judged on the texts as given. Kept words are joined by one space. NULL and
     empty texts have no words. Documents without an id keep all their words and take none
-    from others. Rows that repeat an id must repeat its text, and are treated alike. Other
-    columns are ignored.
+    from others. Rows that repeat an id are separate documents, none of which is earlier than
+    the other. Other columns are ignored.
     """
-    cuts = repeated_windows(documents, id_column, text_column).groupBy("id").agg(
+    cuts = repeated_windows(documents, id_column, text_column).groupBy("id", "mark").agg(
         F.collect_set(F.struct("first", "windows")).alias("cuts"))
     tokens = documents.select(F.col(id_column).alias("key"), F.col(text_column).alias("text"))
-    joined = (tokens.join(cuts, F.col("key") == F.col("id"), "left")
+    joined = (tokens.join(cuts, (F.col("key") == F.col("id")) & (F.xxhash64("text") == F.col("mark")), "left")
               .select("key", words(F.col("text")).alias("tokens"), "cuts")
               .withColumn("kept", F.when(F.col("cuts").isNotNull(), _kept_stretches(F.size("tokens"), F.col("cuts")))))
     left = F.when(F.col("kept").isNull(), F.col("tokens")).otherwise(F.flatten(F.transform(

@@ -108,6 +108,13 @@ def test_repeated_passages(spark, seed):
         assert (rows[i].n_words, rows[i].n_removed, rows[i].kept_text) == (len(found), len(gone), kept)
 
 
+def test_passages_of_texts_with_one_id(spark):
+    first, second, third = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    rows = [(1, first), (2, second), (2, f"{first} {third}"), (3, third), (3, third)]
+    found = substring_dedup.drop_repeated_passages(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted((r.doc_id, r.kept_text) for r in found) == [(1, first), (2, second), (2, third), (3, ""), (3, "")]
+
+
 def test_contained_items(spark):
     texts = made_up(5, 10, 3000) + ODD
     long = texts[3].split()
