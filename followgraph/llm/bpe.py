@@ -14,6 +14,7 @@ import gc
 import json
 import os
 import unicodedata
+from array import array
 from collections.abc import Iterable, Sequence
 from functools import lru_cache
 from itertools import batched, chain
@@ -31,7 +32,7 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\
 SPACES = regex.compile(r"\p{White_Space}+")
 CONTROLS = regex.compile("[\x1c-\x1f]")
 WORD_END = "\n"  # stands for the end-of-word suffix; no byte-level symbol is a line feed
-PART_BYTES = 1 << 23  # text whose words are gathered at once
+PART_BYTES = 3 << 21  # text whose words are gathered at once
 LISTS_AT_ONCE = 200
 
 
@@ -162,9 +163,12 @@ class Vocabulary:
         piece_at, words_end = _numbered(
             ((word,) if word.isalpha() and word.isascii() or word[0] == WORD_END else PIECES.findall(word)
              for word in words), pieces)
-        found = [(self.special[piece[1:]],) if piece[0] == WORD_END else self.encode_piece(piece) for piece in pieces]
-        pieces_end = np.concatenate(([0], np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))))
-        ids = np.fromiter(chain.from_iterable(found), np.int32, pieces_end[-1])
+        del words  # the pieces are all that is needed from here on
+        ids, pieces_end = array("i"), array("q", [0])
+        for piece in pieces:
+            ids.extend((self.special[piece[1:]],) if piece[0] == WORD_END else self.encode_piece(piece))
+            pieces_end.append(len(ids))
+        ids, pieces_end = np.frombuffer(ids, np.int32), np.frombuffer(pieces_end, np.int64)
         ids, words_end = _copied(ids, pieces_end, piece_at, words_end)
         return _copied(ids, words_end, word_at, texts_end)
 
