@@ -61,8 +61,8 @@ def _within(start, end) -> Column:
 
 
 def _merged(spark: SparkSession, store: str) -> Column:
-    """Whether a row lies in a range that the store already holds."""
-    ranges = _log(spark, store).select("range_start", "range_end").collect()
+    """Whether a row lies in a range that the store already holds; versions without rows have no end."""
+    ranges = _log(spark, store).where("range_end IS NOT NULL").select("range_start", "range_end").collect()
     return reduce(lambda found, row: found | _within(row.range_start, row.range_end), ranges, F.lit(False))
 
 
@@ -88,12 +88,15 @@ def merge_follower_counts(follows: DataFrame, store: str, start=None, end=None)
 
     Existing accounts get their count raised, new accounts are inserted and
     the rest keep their row. Merged ranges are logged, and only rows outside them
-    are merged, so ranges may repeat or overlap; returns whether there were any.
+    are merged, so ranges may repeat or overlap; returns whether there were any. A new
+    store gets an empty table if there were none.
     """
     spark = follows.sparkSession
     end = _closed_end(follows, start, end)
     new = follows.where(_within(start, end) & ~_merged(spark, store))
     if end is None or new.isEmpty():
+        if current_version(spark, store) is None:
+            _commit(spark, store, spark.createDataFrame([], COUNT_SCHEMA), None, None)
         return False
     delta = degrees.follower_counts(follow_rows(new))
     if current_version(spark, store) is None:

@@ -45,6 +45,20 @@ def test_distances_follow_later_rows(spark):
     assert {r.node: r.distance for r in found} == {1: 0, 2: 1, 3: 2, 4: 1}
 
 
+def test_stores_that_begin_without_rows(spark):
+    none, some = follows(spark, [(1, 2, 0)]).limit(0), follows(spark, [(1, 2, 3)])
+    store = new_work_dir(spark, "counts")
+    assert not incremental.merge_follower_counts(none, store, None, DAYS[1])
+    assert counts(spark, store) == {}
+    assert incremental.merge_follower_counts(some, store)
+    assert counts(spark, store) == {2: 1}
+    store = new_work_dir(spark, "distances")
+    incremental.save_distances(none, store)
+    assert incremental.update_distances(some, store, None)
+    found = incremental.read_version(spark, store, incremental.DISTANCE_SCHEMA).collect()
+    assert {r.node: r.distance for r in found} == {1: 0, 2: 1}
+
+
 def test_errors_of_the_largest_counts_are_exact(spark):
     top = (1 << 63) - 1
     hist = spark.createDataFrame([(top, 2), (top - 3, 1), (5, 1)], "value bigint, weight bigint")
