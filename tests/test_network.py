@@ -95,6 +95,12 @@ def test_pagerank(small):
     assert max(abs(got[node] / true[i] - 1) for node, i in place.items()) < 1e-4
 
 
+def test_corners_take_one_row_per_link(spark):
+    led = spark.createDataFrame([(0, [1, 2, 3, 4]), (1, [2, 3]), (2, [3])], "low bigint, ends array<bigint>")
+    got = sorted(tuple(row) for row in links._corners(led).collect())
+    assert got == [(0, 1, [2, 3, 4]), (0, 2, [3, 4]), (0, 3, [4]), (1, 2, [3])]
+
+
 def test_empty_graph(spark):
     nothing = spark.createDataFrame([], "src bigint, dst bigint")
     for measure in (strong_components.strong_components, links.core_numbers, links.clustering_coefficients,
