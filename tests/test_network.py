@@ -95,6 +95,14 @@ def test_pagerank(small):
     assert max(abs(got[node] / true[i] - 1) for node, i in place.items()) < 1e-4
 
 
+def test_settled_scores_are_not_passed_on_again(small, caplog):
+    _, nodes, table = small
+    with caplog.at_level("INFO", logger=influence.log.name):
+        influence.pagerank(table)
+    moving = [record.args[1] for record in caplog.records if record.msg.startswith("round")]
+    assert moving[-1] == 0 and sum(moving) < len(nodes) * len(moving) / 2
+
+
 def test_corners_take_one_row_per_link(spark):
     led = spark.createDataFrame([(0, [1, 2, 3, 4]), (1, [2, 3]), (2, [3])], "low bigint, ends array<bigint>")
     got = sorted(tuple(row) for row in links._corners(led).collect())
