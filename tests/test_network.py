@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -103,6 +104,26 @@ def test_settled_scores_are_not_passed_on_again(small, caplog):
     assert moving[-1] == 0 and sum(moving) < len(nodes) * len(moving) / 2
 
 
+def test_recommendations(small):
+    edges, nodes, table = small
+    follows = {node: {dst for src, dst in edges if src == node != dst} for node in nodes}
+    want = []
+    for user in nodes:
+        via = Counter(dst for between in follows[user] for dst in follows[between] - follows[user] - {user})
+        best = sorted(via, key=lambda node: (-via[node], node))[:10]
+        want += [(user, rank, node, via[node]) for rank, node in enumerate(best, 1)]
+    assert_same_rows(influence.recommendations(table).collect(), want)
+
+
+def test_followers_of_a_hub_do_not_meet_all_it_follows(spark):
+    star = spark.createDataFrame([(i, 1) for i in range(100, 400)] + [(1, i) for i in range(400, 700)]
+                                 + [(i, i + 1) for i in range(400, 440)], "src bigint, dst bigint")
+    hubs = influence._hubs(star)
+    assert hubs[0] == 1 and influence._two_steps(star, hubs).count() < 100
+    got = influence.recommendations(star).where("user_id = 399").orderBy("rank").collect()
+    assert [tuple(row) for row in got] == [(399, i + 1, 400 + i, 1) for i in range(10)]
+
+
 def test_corners_take_one_row_per_link(spark):
     led = spark.createDataFrame([(0, [1, 2, 3, 4]), (1, [2, 3]), (2, [3])], "low bigint, ends array<bigint>")
     got = sorted(tuple(row) for row in links._corners(led).collect())
