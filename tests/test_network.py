@@ -81,6 +81,14 @@ def test_core_numbers(small):
     assert_same_rows(links.core_numbers(table).collect(), list(core.items()))
 
 
+def test_only_nodes_whose_bound_fell_tell_their_neighbours(small, caplog):
+    _, nodes, table = small
+    with caplog.at_level("INFO", logger=links.log.name):
+        links.core_numbers(table)
+    fell = [record.args[1] for record in caplog.records if record.msg.startswith("round")]
+    assert len(fell) > 3 and sum(fell[1:]) < len(nodes) * len(fell[1:]) / 2
+
+
 def test_pagerank(small):
     edges, nodes, table = small
     n = len(nodes)
