@@ -22,19 +22,21 @@ candidates (and, with keys, the frontier on its way to the edges). Earlier
 levels are plain leaves of a level's plan (no nested plans, no growing
 lineage), and an executor lost mid-search loses nothing already settled. Every
 few levels the settled frontiers are compacted into one checkpoint. A search
-takes as many levels as the largest distance, never a fixed round cap.
+takes as many levels as the largest distance, never a fixed round cap. Long
+chains make many levels of a few nodes each; such levels are looked up in the
+edges without any shuffle or checkpoint, and checkpointed together.
 """
 
 from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from followgraph.session import checkpoint_root, shuffle_partitions
@@ -47,6 +49,8 @@ COMPACT_AT = 8
 # into slices of 1/SLICES of an average partition so hashing spreads them evenly.
 HOT_FACTOR = 2
 SLICES = 4
+# A level whose frontier and successors are at most this many is looked up instead of joined.
+FEW = 1000
 
 
 def prepare_edges(edges: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -199,7 +203,18 @@ def _settle(edges: DataFrame, starts: DataFrame, keys: list[str], hot: DataFrame
     multi_level = last_start > level
     settled: list[DataFrame] = []    # checkpointed frontiers: plan leaves, never nested plans
     frontier: DataFrame | None = None
+    size = 0
     while max_hops is None or level <= max_hops:
+        if frontier is not None and size <= FEW and level > last_start:
+            found, ended = _settle_few(edges, frontier, keys, settled, ceiling, max_hops, level)
+            if found:
+                level = found[-1][-1] + 1
+                late = (edges.sparkSession.createDataFrame(found, settled[-1].schema)
+                        .repartition(shuffle_partitions(edges.sparkSession), *pair).checkpoint(eager=True))
+                settled.append(late)
+                frontier = late.where(F.col("distance") == level - 1).select(*pair)
+            if ended:
+                break
         parts = []
         if frontier is not None:
             parts.append(expand(frontier, edges, keys, hot))
@@ -231,6 +246,50 @@ def _settle(edges: DataFrame, starts: DataFrame, keys: list[str], hot: DataFrame
     return settled
 
 
+def _settle_few(edges: DataFrame, frontier: DataFrame, keys: list[str], settled: list[DataFrame],
+                ceiling: DataFrame | None, max_hops: int | None, level: int) -> tuple[list[tuple], bool]:
+    """Levels from ``level`` on while each has few successors.
+
+    Returns their ``(*keys, node, distance)`` rows and whether the search has ended.
+    """
+    pair = keys + ["node"]
+    tasks = edges.sparkSession.sparkContext.defaultParallelism
+    out_edges = edges.select("src", "dst").coalesce(tasks)
+    known = reduce(DataFrame.union, [df.select(*pair) for df in settled]).coalesce(tasks).persist()
+    rows = {tuple(row) for row in frontier.collect()}
+    found: list[tuple] = []
+    late: set[tuple] = set()
+    try:
+        while rows and (max_hops is None or level <= max_hops):
+            at: dict[int, list[tuple]] = {}
+            for *key, node in rows:
+                at.setdefault(node, []).append(tuple(key))
+            # The limit holds in every task, so a node with very many successors costs no memory.
+            near = (out_edges.where(_is_one_of(["src"], [(node,) for node in at])).limit(FEW + 1)
+                    .agg(F.collect_list(F.struct("src", "dst"))).first()[0])
+            if sum(len(at[src]) for src, _ in near) > FEW:
+                return found, False
+            rows = {(*key, dst) for src, dst in near for key in at[src]} - late
+            if rows:
+                rows -= {tuple(row) for row in known.where(_is_one_of(pair, rows)).collect()}
+            if rows and ceiling is not None:
+                low = ceiling.where(F.col("ceiling") <= level).select(*pair).coalesce(tasks)
+                rows -= {tuple(row) for row in low.where(_is_one_of(pair, rows)).collect()}
+            late |= rows
+            found += [(*row, level) for row in rows]
+            log.info("level %d settled %d pairs", level, len(rows))
+            level += 1
+        return found, True
+    finally:
+        known.unpersist()
+
+
+def _is_one_of(columns: list[str], rows: Iterable[tuple]) -> Column:
+    """Whether the bigint columns hold one of the rows."""
+    values = ", ".join("(" + ", ".join(f"{value}L" for value in row) + ")" for row in rows)
+    return F.expr(f"({', '.join(columns)}) IN ({values})")
+
+
 def _empty(starts: DataFrame, keys: list[str]) -> DataFrame:
     return starts.select(*keys, "node", "distance").limit(0)
 
