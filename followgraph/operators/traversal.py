@@ -337,7 +337,13 @@ def improve(edges: DataFrame, saved: DataFrame, offers: DataFrame) -> DataFrame:
     edges (and from a source that was missing). Only nodes that improve are
     visited; returns their ``(node, distance)``.
     """
-    return leveled_search(edges, offers, ceiling=saved.where(F.col("distance").isNotNull()))
+    known = saved.where(F.col("distance").isNotNull())
+    # Most new edges offer their target nothing better, and need no level of their own.
+    better = (offers.groupBy("node").agg(F.min("distance").alias("distance"))
+              .join(known.select("node", F.col("distance").alias("old")), "node", "left")
+              .where(F.col("old").isNull() | (F.col("distance") < F.col("old")))
+              .select("node", "distance").checkpoint())
+    return leveled_search(edges, better, ceiling=known)
 
 
 def new_edge_offers(new_edges: DataFrame, saved: DataFrame) -> DataFrame:

@@ -41,3 +41,12 @@ def test_looked_up_and_joined_levels_agree(spark, monkeypatch, few):
     from_twenty = {20: 0, 21: 1, 1: 2, 2: 3, 3: 4, **dict.fromkeys(range(10, 16), 5)}
     found = {tuple(row) for row in traversal.multi_source(edges, sources).collect()}
     assert found == {(s, node, d) for s, to in ((1, from_one), (20, from_twenty)) for node, d in to.items()}
+
+
+def test_only_offers_that_lower_a_distance_are_searched(spark, monkeypatch):
+    edges = prepared(spark, [(1, 2), (2, 3), (3, 4), (1, 3), (4, 2)])
+    saved = spark.createDataFrame([(1, 0), (2, 1), (3, 2), (4, 3), (5, None)], "node bigint, distance bigint")
+    offers = spark.createDataFrame([(3, 1), (3, 2), (2, 4), (1, 0)], "node bigint, distance bigint")
+    starts = counted(monkeypatch, traversal, "leveled_search", lambda edges, starts, *_: starts.count())
+    assert {tuple(row) for row in traversal.improve(edges, saved, offers).collect()} == {(3, 1), (4, 2)}
+    assert starts == [1]
