@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from followgraph.operators import traversal
+from followgraph.operators import diameter, traversal
 
 
 def counted(monkeypatch, owner, name: str, size) -> list[int]:
@@ -50,3 +50,12 @@ def test_only_offers_that_lower_a_distance_are_searched(spark, monkeypatch):
     starts = counted(monkeypatch, traversal, "leveled_search", lambda edges, starts, *_: starts.count())
     assert {tuple(row) for row in traversal.improve(edges, saved, offers).collect()} == {(3, 1), (4, 2)}
     assert starts == [1]
+
+
+def test_exact_diameter_searches_few_nodes(spark, monkeypatch):
+    # 60 accounts and the hub follow each other; a chain leads from the hub and back to it.
+    spokes, chain = range(100, 160), [1, *range(2, 9), 1]
+    edges = prepared(spark, [(1, i) for i in spokes] + [(i, 1) for i in spokes] + list(zip(chain, chain[1:])))
+    searched = counted(monkeypatch, traversal, "multi_source", lambda edges, sources: sources.count())
+    assert tuple(diameter.exact_diameter(edges).first()) == (8, 2, 100)
+    assert sum(searched) <= 10
