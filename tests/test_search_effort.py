@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from followgraph.operators import diameter, traversal
+from followgraph.operators import diameter, sketches, traversal
 
 
 def counted(monkeypatch, owner, name: str, size) -> list[int]:
@@ -59,3 +59,11 @@ def test_exact_diameter_searches_few_nodes(spark, monkeypatch):
     searched = counted(monkeypatch, traversal, "multi_source", lambda edges, sources: sources.count())
     assert tuple(diameter.exact_diameter(edges).first()) == (8, 2, 100)
     assert sum(searched) <= 10
+
+
+def test_sketches_that_stay_are_not_sent_again(spark, monkeypatch):
+    edges = prepared(spark, [(i, i + 1) for i in range(5)] + [(i, i + 1) for i in range(100, 160, 2)])
+    sent = counted(monkeypatch, traversal, "expand", lambda balls, *_: balls.count())
+    pairs = [tuple(row) for row in sketches.neighbourhood_function(edges).orderBy("hops").collect()]
+    assert pairs == [(1, 35), (2, 39), (3, 42), (4, 44), (5, 45)]
+    assert sent[0] == 66 and sent[-1] <= 2
