@@ -233,8 +233,13 @@ def _settle(edges: DataFrame, starts: DataFrame, keys: list[str], hot: DataFrame
         if size == 0:
             if not multi_level or level >= last_start:
                 break
-            # Nothing at this level: jump to the next level that has start rows.
-            nxt = starts.where(F.col("distance") > level).agg(F.min("distance")).first()[0]
+            # Nothing at this level: jump to the next level that has start rows still to settle.
+            later = starts.where(F.col("distance") > level)
+            if settled:
+                later = later.join(reduce(DataFrame.union, [df.select(*pair) for df in settled]), pair, "left_anti")
+            nxt = later.agg(F.min("distance")).first()[0]
+            if nxt is None:
+                break
             frontier, level = None, int(nxt)
             continue
         settled.append(new)

@@ -67,3 +67,11 @@ def test_sketches_that_stay_are_not_sent_again(spark, monkeypatch):
     pairs = [tuple(row) for row in sketches.neighbourhood_function(edges).orderBy("hops").collect()]
     assert pairs == [(1, 35), (2, 39), (3, 42), (4, 44), (5, 45)]
     assert sent[0] == 66 and sent[-1] <= 2
+
+
+def test_starts_that_were_reached_earlier_make_no_levels(spark, monkeypatch):
+    edges = prepared(spark, [(1, i) for i in range(2, 40)])
+    starts = spark.createDataFrame([(1, 0), *((i, i) for i in range(2, 40))], "node bigint, distance bigint")
+    levels = counted(monkeypatch, traversal, "unsettled", lambda *_: 1)
+    assert {tuple(row) for row in traversal.leveled_search(edges, starts).collect()} == {(1, 0), *((i, 1) for i in range(2, 40))}
+    assert len(levels) == 3
