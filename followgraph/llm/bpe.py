@@ -4,8 +4,9 @@ Encoding takes the longest token at each place of a word (an Aho-Corasick automa
 finds the matches) and keeps it only if the merges could have produced it beside the
 token before; otherwise it tries shorter tokens or steps back. The one segmentation
 whose neighbours are all compatible is the one that applying every merge in order
-gives, so no merge is ever simulated. Decoding cuts each token's text out of one
-joined string by a table of offsets.
+gives, so no merge is ever simulated. The pieces of a batch take these steps together, as
+numpy arrays; only long pieces and special tokens are encoded by themselves. Decoding
+cuts each token's text out of one joined string by a table of offsets.
 """
 
 from __future__ import annotations
@@ -14,10 +15,9 @@ import gc
 import json
 import os
 import unicodedata
-from array import array
 from collections.abc import Iterable, Sequence
 from functools import lru_cache
-from itertools import batched, chain
+from itertools import batched, chain, compress
 
 import ahocorasick
 import numpy as np
@@ -32,8 +32,9 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\
 SPACES = regex.compile(r"\p{White_Space}+")
 CONTROLS = regex.compile("[\x1c-\x1f]")
 WORD_END = "\n"  # stands for the end-of-word suffix; no byte-level symbol is a line feed
-PART_BYTES = 3 << 21  # text whose words are gathered at once
+PART_BYTES = 3 << 20  # text whose words are gathered at once
 LISTS_AT_ONCE = 200
+LONG_PIECE = 200  # characters; a few longer pieces would keep all others' steps waiting
 
 
 def byte_symbols() -> list[str]:
@@ -77,10 +78,39 @@ class Vocabulary:
                 if text[:n] not in self.longest:
                     self.longest[text[:n]] = text[:n] if text[:n] in self.ids else self.longest[text[:n - 1]]
             self.shorter[text] = self.longest[text[:-1]]
-        self.compatible = lru_cache(1 << 18)(self._compatible)
+        self.compatible = lru_cache(1 << 16)(self._compatible)
+        self._number_tokens()
         longest_first = sorted(self.special, key=len, reverse=True)
         self.special_strings = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")")
 
+    def _number_tokens(self) -> None:
+        """The same tables by token id, and the automaton as arrays, for many pieces at once."""
+        count = max(self.ids.values(), default=-1) + 2  # the last row stands for no token, -1
+        self.codes = np.array([ord(symbol) for symbol in self.symbols], "<u2")
+        self.codes[ord(WORD_END)] = ord(WORD_END)  # no piece holds a line feed of its own
+        self.sizes, self.next_shorter, self.ranks, self.lefts, self.rights = np.full((5, count), -1, np.int32)
+        self.sizes[-1] = 0
+        for text, number in self.ids.items():
+            self.sizes[number] = len(text)
+            self.next_shorter[number] = self.ids.get(self.shorter[text], -1)
+        for text, (left, right) in self.parts.items():
+            number = self.ids[text]
+            self.ranks[number], self.lefts[number], self.rights[number] = self.rank[text], self.ids[left], self.ids[right]
+        self.pair_ranks = Table([self.ids[left] << 32 | self.ids[right] for left, right in self.merged], self.merged.values())
+
+        # This automaton reads backwards, so its states are the ends of tokens. What it has read
+        # last begins with the longest token at that place.
+        ends = sorted({text[n:] for text in self.ids for n in range(len(text) + 1)}, key=len)
+        states = {text: number for number, text in enumerate(ends)}
+        self.failures, self.found = np.zeros(len(ends), np.int32), np.full(len(ends), -1, np.int32)
+        for text in ends[1:]:
+            known = text[:-1]
+            while known not in states:
+                known = known[:-1]
+            self.failures[states[text]] = states[known]
+            self.found[states[text]] = self.ids.get(text, self.found[states[known]])
+        self.moves = Table([states[text[1:]] << 32 | ord(text[0]) for text in ends[1:]], range(1, len(ends)))
+
     def _inner(self, text: str) -> str:
         if len(text) > len(self.suffix) and text.endswith(self.suffix):
             return text[:-len(self.suffix)] + WORD_END
@@ -137,6 +167,76 @@ class Vocabulary:
         ids = self.ids
         return tuple([ids[token] for token in taken])
 
+    def _all_compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``_compatible`` for many pairs of token ids at once."""
+        good = np.ones(len(left), bool)
+        at, until = np.arange(len(left)), np.full(len(left), len(self.merged), np.int32)
+        while len(at):
+            rank = self.pair_ranks.get(left, right)
+            joined = (rank >= 0) & (rank < until)
+            good[at[joined]] = False
+            a, b = self.ranks[left], self.ranks[right]
+            on = np.flatnonzero(~joined & (np.maximum(a, b) >= 0))
+            at, left, right, a, b = at[on], left[on], right[on], a[on], b[on]
+            undo_left = a > b
+            until = np.where(undo_left, a, b + 1)
+            left, right = np.where(undo_left, self.rights[left], left), np.where(undo_left, right, self.lefts[right])
+        return good
+
+    def _longest_tokens(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The longest token at every place: one run of the automaton from the end of each piece to its start."""
+        longest = np.full(len(codes), -1, np.int32)
+        at, state = ends - 1, np.zeros(len(ends), np.int32)
+        while len(at):
+            moved = self.moves.get(state, codes[at])
+            read = (moved >= 0) | (state == 0)
+            state = np.where(read, np.maximum(moved, 0), self.failures[state])
+            longest[at[read]] = self.found[state[read]]
+            at = at - read
+            on = at >= starts
+            if not on.all():
+                at, state, starts = at[on], state[on], starts[on]
+        return longest
+
+    def encode_pieces(self, pieces: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of many pieces one after another, and the offsets at which each begins.
+
+        Takes the steps of ``encode_piece``, each for all pieces that are not finished.
+        """
+        if not pieces:
+            return np.zeros(0, np.int32), np.zeros(1, np.int64)
+        codes = self.codes[np.frombuffer((WORD_END.join(pieces) + WORD_END).encode(), np.uint8)]
+        ends = all_ends = np.flatnonzero(codes == ord(WORD_END)) + 1
+        at = starts = np.concatenate(([0], ends[:-1]))
+        longest = self._longest_tokens(codes, starts, ends)
+        taken = np.full(len(codes), -1, np.int32)  # each token taken, at its last character
+        dead = np.zeros(len(codes), bool)  # whether what follows this character can't be encoded from there
+        before, token = np.full(len(ends), -1, np.int32), longest[at]
+        while len(at):
+            last = at + self.sizes[token] - 1
+            fits = (token >= 0) & ~dead[last]
+            beside = np.flatnonzero(fits & (before >= 0))
+            fits[beside] = self._all_compatible(before[beside], token[beside])
+            back = np.flatnonzero(token < 0)
+            token = np.where(fits, token, self.next_shorter[token])
+            taken[last[fits]] = token[fits]
+            before = np.where(fits, token, before)
+            at = np.where(fits, last + 1, at)
+            if len(back):
+                gone, place = before[back], at[back] - 1
+                if gone.min() < 0:
+                    raise ValueError("a symbol has no token")
+                dead[place], taken[place] = True, -1
+                place -= self.sizes[gone]
+                at[back], token[back] = place + 1, self.next_shorter[gone]
+                before[back] = np.where(place >= starts[back], taken[place], -1)
+            on = at < ends
+            if not on.all():
+                at, before, token, starts, ends, fits = at[on], before[on], token[on], starts[on], ends[on], fits[on]
+            token[fits] = longest[at[fits]]
+        kept = taken >= 0
+        return taken[kept], np.concatenate(([0], np.cumsum(kept)[all_ends - 1]))
+
     def split(self, text: str) -> list[str]:
         """The lower-cased words of a text. A special token is a word of its own, after a line feed."""
         if not any(special in text for special in self.special):
@@ -164,15 +264,57 @@ class Vocabulary:
             ((word,) if word.isalpha() and word.isascii() or word[0] == WORD_END else PIECES.findall(word)
              for word in words), pieces)
         del words  # the pieces are all that is needed from here on
-        ids, pieces_end = array("i"), array("q", [0])
-        for piece in pieces:
-            ids.extend((self.special[piece[1:]],) if piece[0] == WORD_END else self.encode_piece(piece))
-            pieces_end.append(len(ids))
-        ids, pieces_end = np.frombuffer(ids, np.int32), np.frombuffer(pieces_end, np.int64)
-        ids, words_end = _copied(ids, pieces_end, piece_at, words_end)
+        # Special tokens and long pieces are encoded one by one, after the others.
+        alone = np.fromiter((piece[0] == WORD_END or len(piece) > LONG_PIECE for piece in pieces), bool, len(pieces))
+        run = np.empty(len(pieces), np.int64)
+        run[np.argsort(alone, kind="stable")] = np.arange(len(pieces))
+        ids, pieces_end = self.encode_pieces([piece for piece, single in zip(pieces, alone) if not single])
+        found = [(self.special[piece[1:]],) if piece[0] == WORD_END else self.encode_piece(piece)
+                 for piece in compress(pieces, alone)]
+        pieces_end = np.concatenate((pieces_end, len(ids) + np.cumsum([*map(len, found)], dtype=np.int64)))
+        ids = np.concatenate((ids, np.fromiter(chain.from_iterable(found), np.int32)))
+        ids, words_end = _copied(ids, pieces_end, run[piece_at], words_end)
         return _copied(ids, words_end, word_at, texts_end)
 
 
+class Table:
+    """Numbers from 0 on by pairs of numbers below 2^31, looked up for whole arrays (-1: none)."""
+
+    def __init__(self, pairs: Iterable[int], numbers: Iterable[int]):
+        pairs, numbers = np.fromiter(pairs, np.int64), np.fromiter(numbers, np.int32)
+        self.bits = (4 * len(pairs)).bit_length()
+        self.pairs, self.numbers = np.full(1 << self.bits, -1, np.int64), np.full(1 << self.bits, -1, np.int32)
+        at = self._first_slots(pairs)
+        while len(at):
+            free = self.pairs[at] < 0
+            self.pairs[at[free]] = pairs[free]
+            mine = self.pairs[at] == pairs
+            self.numbers[at[mine]] = numbers[mine]
+            at, pairs, numbers = self._next_slots(at[~mine]), pairs[~mine], numbers[~mine]
+
+    def _first_slots(self, pairs: np.ndarray) -> np.ndarray:
+        return (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.bits)).view(np.int64)
+
+    def _next_slots(self, at: np.ndarray) -> np.ndarray:
+        return at + 1 & len(self.pairs) - 1
+
+    def get(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left.astype(np.int64) << 32 | right
+        at = self._first_slots(pairs)
+        there = self.pairs[at]
+        numbers = np.where(there == pairs, self.numbers[at], -1)
+        on = np.flatnonzero((there != pairs) & (there >= 0))
+        at = at[on]
+        while len(on):
+            at = self._next_slots(at)
+            there = self.pairs[at]
+            same = there == pairs[on]
+            numbers[on[same]] = self.numbers[at[same]]
+            more = ~same & (there >= 0)
+            on, at = on[more], at[more]
+        return numbers
+
+
 class Places(dict):
     """Numbers its keys from 0 in the order in which they are first asked for."""
 

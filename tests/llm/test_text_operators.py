@@ -236,6 +236,23 @@ def test_long_words_are_looked_up_in_slices(monkeypatch):
     assert max(seen) <= max(map(len, known.ids))
 
 
+def test_pieces_of_a_batch_are_encoded_together(monkeypatch):
+    # Made-up pieces of few letters, so that many longest tokens have to be given up again.
+    known, rng = bpe.vocabulary(bpe.read_definition()), random.Random(8)
+    pieces = ["".join(rng.choices(letters, k=rng.randint(1, 40))) for letters in ("ab", "aeinrst", "!?.-", "äöé", "漢字") for _ in range(300)]
+    one_by_one = [known.encode_piece(piece) for piece in pieces]
+    ids, offsets = known.encode_pieces(pieces)
+    assert [tuple(ids[start:end].tolist()) for start, end in zip(offsets, offsets[1:])] == one_by_one
+
+    alone, encode_piece = [], known.encode_piece
+    monkeypatch.setattr(known, "encode_piece", lambda piece: alone.append(piece) or encode_piece(piece))
+    text = " ".join(["ab" * 500, *pieces, "<|endoftext|>", "cd" * 500, "x"])
+    ids, offsets = known.encode([text])
+    assert ids.tolist() == Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).encode(
+        text, add_special_tokens=False).ids
+    assert alone == ["ab" * 500, "cd" * 500]
+
+
 def test_classifiers_without_anything_to_learn_from(spark):
     empty = table(spark, ODD).selectExpr("doc_id", "text", "cast(null as string) lang", "cast(null as int) toxic")
     text = empty["text"]
